@@ -262,3 +262,7 @@ SELECT run_id, time_interval, message_count,
        row_number() OVER (PARTITION BY run_id ORDER BY message_count DESC, time_interval DESC) AS position
 FROM pairs"""
 )
+
+ERROR_INTERVAL_COUNTS_STREAM_SQL = (
+    _BASE + _ERROR_BUCKETS + f"SELECT {_interval('bucket_ms', 60)} AS time_interval, message_count FROM buckets"
+)
