@@ -78,13 +78,13 @@ def fail_on_unreadable(aggregated: DataFrame, bad_col: str, partition_by: tuple[
     other filters, so records the report does not select can never fail it.
     """
     window = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
-    total = F.sum(bad_col).over(window)
-    return aggregated.filter(
-        F.when(total > 0, F.raise_error(F.lit(UNREADABLE_TIME))).otherwise(F.lit(True))
-    )
+    flagged = aggregated.withColumn("_unreadable_total", F.sum(bad_col).over(window))
+    total = F.col("_unreadable_total")
+    checked = flagged.filter(F.when(total > 0, F.raise_error(F.lit(UNREADABLE_TIME))).otherwise(F.lit(True)))
+    return checked.drop("_unreadable_total")
 
 
 def drop_groups_with_unreadable(aggregated: DataFrame, bad_col: str, partition_by: tuple[str, ...]) -> DataFrame:
     """Drop every row of the groups that counted an unreadable time, keeping the others."""
-    total = F.sum(bad_col).over(Window.partitionBy(*partition_by))
-    return aggregated.filter(total == 0)
+    flagged = aggregated.withColumn("_unreadable_total", F.sum(bad_col).over(Window.partitionBy(*partition_by)))
+    return flagged.filter(F.col("_unreadable_total") == 0).drop("_unreadable_total")

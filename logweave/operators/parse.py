@@ -6,10 +6,13 @@ space, case counts). Its five groups are taken under Java's greedy, leftmost
 rules, so when a message quotes another log header the last header wins and the
 message keeps trailing blanks.
 
-The layout is evaluated twice per well-formed line and once per other line:
-once as a whole-line test and once to split out all five groups in a single
-``regexp_replace``. The split sits behind a generator so that filters on the
-parsed fields are not pushed below it and do not re-run the regex.
+Parsing evaluates the layout once per line for the default layout: one
+``regexp_replace`` whose pattern is the layout or, failing that, the whole line,
+joins the five groups with newlines (no group can hold one) and empty groups
+mark a line that did not match, which is exact because every group of the
+default layout is non-empty. Other layouts are tested first and split after, two
+evaluations. The split is computed in a projection beneath a generator, so
+filters on the parsed fields are not pushed below it and never re-run the regex.
 """
 
 from __future__ import annotations
@@ -22,16 +25,23 @@ from logweave.settings import LOG_PATTERN
 
 FIELDS = ("time_text", "thread", "level", "logger", "message")
 
+_JOIN = "$1\n$2\n$3\n$4\n$5"
+
+
+def _precheck(text: Column, log_pattern: str) -> Column | None:
+    if log_pattern == LOG_PATTERN:
+        # Every line of the default layout holds a blank, a hyphen and a blank; this
+        # linear test spares other lines the layout's costly backtracking.
+        return text.rlike(r"\s-\s")
+    return None
+
 
 def wellformed(line: Column | str = "line", log_pattern: str = LOG_PATTERN) -> Column:
     """True when ``log_pattern`` matches the whole line."""
     text = F.col(line) if isinstance(line, str) else line
     test = text.rlike(full(log_pattern))
-    if log_pattern == LOG_PATTERN:
-        # Every line of the default layout holds a blank, a hyphen and a blank; this
-        # linear test spares near-miss lines the layout's costly backtracking.
-        test = text.rlike(r"\s-\s") & test
-    return test
+    pre = _precheck(text, log_pattern)
+    return test if pre is None else pre & test
 
 
 def keep_wellformed(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
@@ -44,14 +54,30 @@ def malformed(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
     return lines.filter(~wellformed("line", log_pattern))
 
 
+def with_fields(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
+    """Every line with the five fields of the layout, all NULL when the line is not well-formed.
+
+    ``log_pattern`` must have the five groups in this order; none of them may
+    span a line break (true of any group built from ``.``).
+    """
+    text = F.col("line")
+    if log_pattern == LOG_PATTERN:
+        either = r"\A(?:" + log_pattern + r")\z|\A[\s\S]*\z"
+        raw = F.split(F.regexp_replace(text, either, _JOIN), "\n", len(FIELDS))
+        staged = lines.withColumn("_raw", F.when(_precheck(text, log_pattern), raw))
+        groups = F.when(F.col("_raw").getItem(2) != F.lit(""), F.col("_raw"))
+        staged = staged.withColumn("_groups", groups).drop("_raw")
+    else:
+        raw = F.split(F.regexp_replace(text, full(log_pattern), _JOIN), "\n", len(FIELDS))
+        staged = lines.withColumn("_groups", F.when(text.rlike(full(log_pattern)), raw))
+    g = F.col("_groups")
+    fields = F.struct(*[g.getItem(i).alias(name) for i, name in enumerate(FIELDS)])
+    return staged.select("*", F.inline(F.array(fields))).drop("_groups")
+
+
 def parse_records(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
     """Well-formed lines with ``time_text``, ``thread``, ``level``, ``logger``, ``message``.
 
-    ``log_pattern`` must have the five groups in this order; none of them may
-    span a line break (true of any group built from ``.``). Fields are neither
-    trimmed nor typed.
+    Fields are neither trimmed nor typed.
     """
-    joined = F.regexp_replace(F.col("line"), full(log_pattern), "$1\n$2\n$3\n$4\n$5")
-    groups = F.split(joined, "\n", len(FIELDS))
-    fields = F.struct(*[groups.getItem(i).alias(name) for i, name in enumerate(FIELDS)])
-    return keep_wellformed(lines, log_pattern).select("*", F.inline(F.array(fields)))
+    return with_fields(lines, log_pattern).filter(F.col("level").isNotNull())

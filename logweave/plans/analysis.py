@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.clock import bucket_start_ms, interval_label, time_of_day_ms
-from logweave.functions.patterns import full, matches_fully
-from logweave.operators.parse import parse_records, wellformed
+from logweave.functions.patterns import matches_fully
+from logweave.operators.parse import parse_records, with_fields
 from logweave.settings import DEFAULT_INTERVAL_SECONDS, LOG_PATTERN, MESSAGE_PATTERN, check_interval_seconds
 from logweave.sources.log_lines import one_row_per_line
 
@@ -51,16 +51,17 @@ def matching_share_by_level(
 def folder_parse_quality(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
     """Per folder: input lines, records, malformed lines and records with unreadable time.
 
-    One scan: each line is tested against the layout and, when it is a record,
-    its time text is read; the per-line flags are de-duplicated on ``line_id`` and
-    summed per folder with a partial aggregate, so a folder holding a large share
-    of all lines costs no more than any other.
+    One scan and one layout evaluation per line; the per-line flags are
+    de-duplicated on ``line_id`` and summed per folder with a partial aggregate,
+    so a folder holding a large share of all lines costs no more than any other.
     """
     ids = ["line_id"] if "line_id" in lines.columns else []
-    tested = lines.select(*ids, "folder", "line", wellformed("line", log_pattern).alias("is_record"))
-    time_text = F.regexp_extract(F.col("line"), full(log_pattern), 1)
-    bad_time = F.when(F.col("is_record"), time_of_day_ms(time_text).isNull()).otherwise(F.lit(False))
-    per_line = one_row_per_line(tested.select(*ids, "folder", "is_record", bad_time.alias("bad_time")))
+    fields = with_fields(lines, log_pattern)
+    is_record = F.col("level").isNotNull()
+    bad_time = is_record & time_of_day_ms("time_text").isNull()
+    per_line = one_row_per_line(
+        fields.select(*ids, "folder", is_record.alias("is_record"), bad_time.alias("bad_time"))
+    )
     return per_line.groupBy("folder").agg(
         F.count(F.lit(1)).alias("input_lines"),
         F.count_if("is_record").alias("records"),

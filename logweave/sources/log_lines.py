@@ -35,8 +35,19 @@ LINES_COLUMNS = ("line_id", "folder", "file_name", "byte_offset", "ingest_ts", "
 
 
 def read_shipped_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The shipped log table at ``path`` (Parquet), with its fixed schema."""
-    return spark.read.schema(SHIPPED_SCHEMA).parquet(path)
+    """The shipped log table at ``path`` (Parquet), with its fixed schema.
+
+    A large table arrives in many splits and is read as it is. A small one can
+    come as fewer splits than there are cores (a single row group is read by a
+    single task), which would leave the regex work on one core; it is then
+    hash-partitioned on ``line_id`` over all cores, which is also the
+    partitioning the later de-duplication needs, so that step adds no shuffle.
+    """
+    shipped = spark.read.schema(SHIPPED_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if shipped.rdd.getNumPartitions() < cores:
+        shipped = shipped.repartition(cores, "line_id")
+    return shipped
 
 
 def input_lines(shipped: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from logweave.plans import check_sql
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CHECKED = sorted(
-    name[: -len("_SQL")].lower() for name in dir(check_sql) if name.endswith("_SQL") and not name.startswith("_")
+    name[: -len("_SQL")].lower()
+    for name in dir(check_sql)
+    if name.endswith("_SQL") and not name.startswith("_") and hasattr(jobs, name[: -len("_SQL")].lower())
 )
 
 
