@@ -70,13 +70,16 @@ def input_lines(shipped: DataFrame) -> DataFrame:
 def one_row_per_line(df: DataFrame) -> DataFrame:
     """Keep one row per physical line (``line_id``) when the input has line ids.
 
-    Rows equal in ``line_id`` are copies of each other, so which one is kept does
-    not matter. This is one hash shuffle on ``line_id``; ids are spread evenly, so
-    a host shipping a large share of lines does not skew it.
+    Rows equal in ``line_id`` are copies, equal in every column and so in every
+    column derived from them; de-duplicating on all columns of the (narrowed)
+    rows therefore keeps one row per ``line_id``. Grouping on all columns needs
+    no per-group buffer, so Spark plans a hash aggregate rather than a sort, and
+    an input already hash-partitioned on ``line_id`` needs no further shuffle.
+    Ids are spread evenly, so a host shipping a large share of lines skews nothing.
     """
     if "line_id" not in df.columns:
         return df
-    return df.dropDuplicates(["line_id"])
+    return df.dropDuplicates()
 
 
 def log_text_scan(shipped: DataFrame) -> DataFrame:
