@@ -2,35 +2,39 @@
 
 Each request names a task (1 to 4), an optional host folder and optional
 parameters; NULL fields take the defaults. The requests table is a small control
-table; it is fetched to the driver (its size is checked) to build one Spark job
-per request. All requests share one parsed, de-duplicated records table written
-once under the output folder and partitioned by folder, so a request for one
-host reads only that host's partition and no request re-parses the raw lines.
-
-Failures stay with their request: an unknown task number or an invalid bucket
-width is logged and skipped before any job starts; a request whose job fails
-(an unreadable time under ``on_bad_time="fail"``, an invalid pattern) is logged
-and gives no rows, and the others go on.
+table; it is fetched to the driver (its size is checked) to plan the run.
+
+The work is shared across requests:
+
+1. The lines are parsed and de-duplicated once into a narrow *facts* table,
+   partitioned by folder: level, time of day, the two lengths and one boolean
+   per distinct message pattern of the requests. Each pattern's regex runs once
+   per record however many requests use it, and no message text is kept.
+2. Every request is one branch of a single union over the facts table; a host
+   request reads only its folder's partition. Each branch aggregates to at most
+   one row per level or bucket.
+3. The union is evaluated once; every successful report is then written in one
+   job, each request to its own folder ``request_id=<id>`` in report order.
+
+Failures stay with their request. An unknown task number, an invalid bucket
+width, an unreadable range or an invalid pattern is logged and the request is
+skipped before any job starts. Under ``on_bad_time="fail"`` a request that
+selects a record with unreadable time is marked failed in its own rows (no
+exception, so the other branches of the job go on), logged, and gives no rows.
 """
 
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from logweave.functions.clock import clock_text_ms
-from logweave.operators.aggregate import interval_order
-from logweave.plans.reports import (
-    interval_counts_of_records,
-    level_counts_in_range_of_records,
-    level_counts_of_records,
-    longest_message_line_of_records,
-)
-from logweave.operators.aggregate import rank_intervals
+from logweave.functions.clock import bucket_start_ms, clock_text_ms, interval_label
+from logweave.functions.patterns import full, matches_fully
+from logweave.operators.aggregate import interval_order, packed_lengths, unpacked_line_length
 from logweave.plans.tables import records_of
 from logweave.settings import (
     DEFAULT_END,
@@ -45,7 +49,6 @@ from logweave.settings import (
     check_sep,
 )
 from logweave.sources.log_lines import input_lines, one_row_per_line
-from logweave.sources.report_sink import report_line, with_positions, write_report
 from logweave.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -54,6 +57,7 @@ log = logging.getLogger(__name__)
 MAX_REQUESTS = 10_000
 
 RESULT_COLUMNS = ("request_id", "position", "report_key", "report_value", "report_line")
+RESULT_SCHEMA = "request_id long, position long, report_key string, report_value long, report_line string"
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,7 @@ def _request_of(row) -> Request:
 
 
 def validate(req: Request) -> str | None:
-    """Why a request cannot run, or None when it can."""
+    """Why a request cannot run, or None when it can (patterns are checked separately)."""
     if req.task_no not in (1, 2, 3, 4):
         return f"unknown task number {req.task_no}"
     try:
@@ -105,64 +109,117 @@ def validate(req: Request) -> str | None:
     return None
 
 
-def report_of(req: Request, records: DataFrame) -> tuple[DataFrame, str, str, list]:
-    """The request's report over unique records, with its key, value and order."""
-    if req.host is not None:
-        records = records.filter(F.col("folder") == F.lit(req.host))
-    if req.task_no == 1:
-        rep = level_counts_in_range_of_records(
-            records, req.start, req.end, req.message_pattern, req.on_bad_time, unique_lines=True
-        )
-        return rep, "level", "message_count", [F.col("level").asc()]
-    if req.task_no == 2:
-        counts = interval_counts_of_records(
-            records, req.interval_seconds, req.level, req.message_pattern, req.on_bad_time, unique_lines=True
-        )
-        return rank_intervals(counts), "time_interval", "message_count", interval_order()
-    if req.task_no == 3:
-        return level_counts_of_records(records, unique_lines=True), "level", "message_count", [F.col("level").asc()]
-    rep = longest_message_line_of_records(records)
-    return rep, "level", "line_length", [F.col("level").asc()]
+def invalid_patterns(spark: SparkSession, patterns: list[str]) -> dict[str, str]:
+    """Patterns Java cannot compile, with the error, each tried on one literal row."""
+    bad = {}
+    for p in patterns:
+        try:
+            spark.range(1).select(F.lit("").rlike(full(p))).collect()
+        except Exception as err:  # the pattern does not compile; its requests are skipped
+            bad[p] = str(err).splitlines()[0]
+    return bad
+
+
+def _uses_pattern(req: Request) -> bool:
+    return req.task_no in (1, 2)
 
 
-def shared_records(shipped: DataFrame, path: str, log_pattern: str = LOG_PATTERN) -> DataFrame:
-    """Write the de-duplicated records all requests read, partitioned by folder."""
-    records = records_of(input_lines(shipped), log_pattern).select(
-        "line_id", "folder", "time_text", "time_ms", "level", "message", "line_length", "message_length"
+def build_facts(shipped: DataFrame, patterns: list[str], path: str, log_pattern: str = LOG_PATTERN) -> DataFrame:
+    """Write the narrow per-record facts all requests read, partitioned by folder."""
+    records = records_of(input_lines(shipped), log_pattern)
+    flags = [matches_fully("message", p).alias(f"m{i}") for i, p in enumerate(patterns)]
+    narrow = records.select(
+        "line_id", "folder", "level", "time_ms", packed_lengths().alias("packed"), *flags
     )
-    one_row_per_line(records).write.mode("errorifexists").partitionBy("folder").parquet(path)
-    return shipped.sparkSession.read.parquet(path)
+    one_row_per_line(narrow).drop("line_id").write.mode("errorifexists").partitionBy("folder").parquet(path)
+    schema = T.StructType(
+        [
+            T.StructField("level", T.StringType()),
+            T.StructField("time_ms", T.LongType()),
+            T.StructField("packed", T.LongType()),
+            *[T.StructField(f"m{i}", T.BooleanType()) for i in range(len(patterns))],
+            T.StructField("folder", T.StringType()),
+        ]
+    )
+    return shipped.sparkSession.read.schema(schema).parquet(path)
+
 
+def _flagged(rows: DataFrame, unreadable: Column, fail: bool) -> DataFrame:
+    """Mark every row of a request that selected an unreadable time under ``fail``."""
+    if not fail:
+        return rows.withColumn("failed", F.lit(False))
+    total = F.sum(unreadable).over(Window.partitionBy())
+    return rows.withColumn("failed", total > 0)
 
-def run_request(req: Request, records: DataFrame, output_root: str) -> DataFrame | None:
-    """Run one request, write its report to its own folder and return its report lines."""
-    rep, key, value, order = report_of(req, records)
-    if "position" not in rep.columns:
-        rep = with_positions(rep, order)
-    lines = rep.select(
+
+def branch(req: Request, facts: DataFrame, pattern_col: dict[str, str]) -> DataFrame:
+    """One request's report lines over the facts, with a ``failed`` flag."""
+    rows = facts if req.host is None else facts.filter(F.col("folder") == F.lit(req.host))
+    fail = req.on_bad_time == "fail"
+    t = F.col("time_ms")
+    if req.task_no == 1:
+        start_ms, end_ms = clock_text_ms(req.start), clock_text_ms(req.end)
+        per_level = (
+            rows.filter(F.col(pattern_col[req.message_pattern]))
+            .groupBy("level")
+            .agg(
+                F.count_if(t.between(F.lit(start_ms), F.lit(end_ms))).alias("value"),
+                F.count_if(t.isNull()).alias("unreadable"),
+            )
+        )
+        report = _flagged(per_level, F.col("unreadable"), fail).filter(F.col("value") > 0)
+        key, order = F.col("level"), [F.col("level").asc()]
+    elif req.task_no == 2:
+        width = check_interval_seconds(req.interval_seconds)
+        per_bucket = (
+            rows.filter(F.col("level") == F.lit(req.level))
+            .filter(F.col(pattern_col[req.message_pattern]))
+            .groupBy(bucket_start_ms(t, width).alias("bucket_ms"))
+            .agg(F.count(F.lit(1)).alias("value"))
+        )
+        unreadable = F.when(F.col("bucket_ms").isNull(), F.col("value")).otherwise(F.lit(0))
+        report = _flagged(per_bucket, unreadable, fail).filter(F.col("bucket_ms").isNotNull())
+        report = report.withColumn("time_interval", interval_label("bucket_ms", width))
+        key = F.col("time_interval")
+        order = [F.col("value").desc(), F.col("time_interval").desc()]
+    elif req.task_no == 3:
+        report = rows.groupBy("level").agg(F.count(F.lit(1)).alias("value")).withColumn("failed", F.lit(False))
+        key, order = F.col("level"), [F.col("level").asc()]
+    else:
+        report = (
+            rows.groupBy("level")
+            .agg(F.max("packed").alias("packed"))
+            .select("level", unpacked_line_length().alias("value"), F.lit(False).alias("failed"))
+        )
+        key, order = F.col("level"), [F.col("level").asc()]
+    # A report holds at most one row per level or per bucket of a day, so one ordered window is small.
+    numbered = report.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return numbered.select(
         F.lit(req.request_id).cast("long").alias("request_id"),
         F.col("position").cast("long").alias("position"),
-        F.col(key).cast("string").alias("report_key"),
-        F.col(value).cast("long").alias("report_value"),
-        report_line(key, value, req.sep).alias("report_line"),
+        key.cast("string").alias("report_key"),
+        F.col("value").cast("long").alias("report_value"),
+        F.concat(key.cast("string"), F.lit(check_sep(req.sep)), F.col("value").cast("string")).alias("report_line"),
+        "failed",
     )
-    try:
-        done = materialize(lines)
-    except Exception as err:  # the request's own job failed; the others go on
-        log.error("request %s (task %s) failed: %s", req.request_id, req.task_no, str(err).splitlines()[0])
-        return None
-    write_report(
-        done, f"{output_root}/request-{req.request_id}", "report_key", "report_value", [F.col("position").asc()], req.sep
+
+
+def write_request_reports(reports: DataFrame, path: str) -> None:
+    """Write each request's lines, in position order, to ``path/request_id=<id>``."""
+    order = [F.col("request_id").asc(), F.col("position").asc()]
+    num_files = max(1, reports.sparkSession.sparkContext.defaultParallelism)
+    (
+        reports.repartitionByRange(num_files, *order)
+        .sortWithinPartitions(*order)
+        .select("request_id", F.col("report_line").alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("request_id")
+        .text(path)
     )
-    return done
 
 
 def requested_reports(
-    requests: DataFrame,
-    shipped: DataFrame,
-    output_root: str,
-    log_pattern: str = LOG_PATTERN,
-    parallel_requests: int = 4,
+    requests: DataFrame, shipped: DataFrame, output_root: str, log_pattern: str = LOG_PATTERN
 ) -> DataFrame:
     """Run every request; return the lines of each successful report, tagged with its request."""
     spark = shipped.sparkSession
@@ -177,16 +234,25 @@ def requested_reports(
             runnable.append(req)
         else:
             log.error("request %s rejected: %s", req.request_id, problem)
-    empty = spark.createDataFrame(
-        [], "request_id long, position long, report_key string, report_value long, report_line string"
-    )
+    patterns = sorted({r.message_pattern for r in runnable if _uses_pattern(r)})
+    bad_patterns = invalid_patterns(spark, patterns)
+    for req in [r for r in runnable if _uses_pattern(r) and r.message_pattern in bad_patterns]:
+        log.error("request %s rejected: invalid pattern: %s", req.request_id, bad_patterns[req.message_pattern])
+    runnable = [r for r in runnable if not (_uses_pattern(r) and r.message_pattern in bad_patterns)]
+    patterns = [p for p in patterns if p not in bad_patterns]
     if not runnable:
-        return empty
-    records = shared_records(shipped, f"{output_root}/_records", log_pattern)
-    with ThreadPoolExecutor(max_workers=max(1, parallel_requests)) as pool:
-        results = list(pool.map(lambda r: run_request(r, records, output_root), runnable))
-    out = empty
-    for part in results:
-        if part is not None:
-            out = out.unionByName(part)
-    return out
+        return spark.createDataFrame([], RESULT_SCHEMA)
+
+    facts = build_facts(shipped, patterns, f"{output_root}/_facts", log_pattern)
+    pattern_col = {p: f"m{i}" for i, p in enumerate(patterns)}
+    union = None
+    for req in runnable:
+        part = branch(req, facts, pattern_col)
+        union = part if union is None else union.unionByName(part)
+    done = materialize(union)
+    # At most one id per request, so the failed ones are fetched to log them.
+    for row in done.filter("failed").select("request_id").distinct().collect():
+        log.error("request %s failed: unreadable time of day in a selected record", row.request_id)
+    ok = done.filter(~F.col("failed")).drop("failed")
+    write_request_reports(ok, f"{output_root}/reports")
+    return ok

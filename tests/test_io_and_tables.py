@@ -174,6 +174,7 @@ def test_requests_equal_the_reports_run_directly(spark, scratch):
             (6, 9, None, None, None, None, None, None, None, None),
             (7, 1, None, None, None, None, None, None, None, "fail"),
             (8, 2, "nowhere", None, None, 60, "error", ".*", None, "drop"),
+            (9, 1, None, None, None, None, None, "([a-", None, "drop"),
         ],
         "request_id long, task_no int, host string, range_start string, range_end string, interval_seconds int, "
         "level string, message_pattern string, sep string, on_bad_time string",
@@ -196,4 +197,6 @@ def test_requests_equal_the_reports_run_directly(spark, scratch):
     t4 = reports.longest_message_line(lines)
     assert sorted((k, v) for _, k, v, _ in got[4]) == sorted((r.level, r.line_length) for r in t4.collect())
     assert set(got) == {1, 2, 3, 4}
-    assert read_report(os.path.join(scratch, "requests", "request-3")) == [line for *_, line in sorted(got[3])]
+    assert read_report(os.path.join(scratch, "requests", "reports", "request_id=3")) == [
+        line for *_, line in sorted(got[3])
+    ]
