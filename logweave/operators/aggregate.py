@@ -66,6 +66,33 @@ def rank_intervals(counts: DataFrame, partition_by: tuple[str, ...] = ()) -> Dat
     return counts.withColumn("position", F.row_number().over(window).cast("long"))
 
 
+def rank_in_groups(
+    rows: DataFrame, group_cols: tuple[str, ...], order: list[Column], num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``position``, the 1-based rank of each row within its group, for groups of any size.
+
+    Rows are range-partitioned on (group, order), so a group holding a large
+    share of all rows is spread over many tasks instead of one. Each task
+    numbers its slice of a group; a small table of slice sizes (at most one row
+    per partition and group) gives each slice its offset. The order must be
+    total within a group (no two rows tie).
+    """
+    n = num_partitions or max(1, rows.sparkSession.sparkContext.defaultParallelism)
+    sliced = rows.repartitionByRange(n, *[F.col(c) for c in group_cols], *order).withColumn(
+        "_slice", F.spark_partition_id()
+    )
+    keys = ["_slice", *group_cols]
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    sizes = local.groupBy(*keys).agg(F.max("_local").alias("_size"))
+    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(offsets, keys)
+        .withColumn("position", (F.col("_local") + F.col("_offset")).cast("long"))
+        .drop("_slice", "_local", "_offset")
+    )
+
+
 def interval_order() -> list[Column]:
     return [F.col("message_count").desc(), F.col("time_interval").desc()]
 

@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators.aggregate import interval_order, rank_intervals
+from logweave.operators.aggregate import interval_order, rank_in_groups, rank_intervals
 from logweave.plans.reports import error_interval_counts
 from logweave.sources.interval_counts import distinct_counts, parse_count_lines, read_count_folder
 from logweave.sources.report_sink import write_report
@@ -29,8 +29,13 @@ def rank_stored_counts(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
 
     Identical (label, count) pairs are one row; a label with different counts
     keeps one row per count, never a sum. ``position`` is 1-based within ``by``.
+    One stored folder holds at most a day of buckets, which one ordered window
+    ranks; many runs at once are ranked with :func:`rank_in_groups`, so a run
+    holding a large share of all stored lines is not ranked by a single task.
     """
-    return rank_intervals(distinct_counts(counts, by), by).select(*by, "time_interval", "message_count", "position")
+    pairs = distinct_counts(counts, by)
+    ranked = rank_in_groups(pairs, by, interval_order()) if by else rank_intervals(pairs)
+    return ranked.select(*by, "time_interval", "message_count", "position")
 
 
 def stored_interval_ranking(count_lines: DataFrame, sep: str = DEFAULT_SEP) -> DataFrame:

@@ -200,3 +200,17 @@ def test_requests_equal_the_reports_run_directly(spark, scratch):
     assert read_report(os.path.join(scratch, "requests", "reports", "request_id=3")) == [
         line for *_, line in sorted(got[3])
     ]
+
+
+def test_group_rank_spread_over_slices_equals_a_window(spark):
+    from pyspark.sql import Window
+
+    from logweave.operators.aggregate import rank_in_groups
+
+    # One hot group with most rows, several small ones, spread over more slices than groups.
+    rows = [(1, f"{i:05d}", i % 7) for i in range(500)] + [(g, f"{i:05d}", i) for g in (2, 3, 4) for i in range(5)]
+    df = spark.createDataFrame(rows, "run_id long, time_interval string, message_count long")
+    order = interval_order()
+    got = rank_in_groups(df, ("run_id",), order, num_partitions=6)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("run_id").orderBy(*order)))
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
