@@ -266,3 +266,68 @@ FROM pairs"""
 ERROR_INTERVAL_COUNTS_STREAM_SQL = (
     _BASE + _ERROR_BUCKETS + f"SELECT {_interval('bucket_ms', 60)} AS time_interval, message_count FROM buckets"
 )
+
+_REQUESTS = f"""
+, req AS (
+  SELECT request_id, task_no, host,
+         COALESCE(range_start, '23:20:35.679') AS range_start,
+         COALESCE(range_end, '23:33:43.717') AS range_end,
+         COALESCE(interval_seconds, 60) AS w,
+         COALESCE(level, 'ERROR') AS want_level,
+         COALESCE(message_pattern, '{MESSAGE_RE2}') AS pattern,
+         COALESCE(sep, ',') AS sep,
+         COALESCE(on_bad_time, 'fail') AS on_bad_time
+  FROM report_requests
+  WHERE task_no IN (1, 3, 4) OR (task_no = 2 AND COALESCE(interval_seconds, 60) BETWEEN 1 AND 86400)
+), req_ms AS (
+  SELECT *, {_time_ms('range_start')} AS start_ms, {_time_ms('range_end')} AS end_ms FROM req
+), sel AS (
+  SELECT r.*, t.level, t.time_ms, t.message, t.line_length, t.message_length
+  FROM req_ms r JOIN timed t ON r.host IS NULL OR t.folder = r.host
+), t1 AS (
+  SELECT request_id, sep, on_bad_time, level AS k,
+         COUNT(*) FILTER (WHERE time_ms BETWEEN start_ms AND end_ms) AS v,
+         SUM(COUNT(*) FILTER (WHERE time_ms IS NULL)) OVER (PARTITION BY request_id) AS bad
+  FROM sel WHERE task_no = 1 AND regexp_full_match(message, pattern)
+  GROUP BY request_id, sep, on_bad_time, level
+), t2 AS (
+  SELECT request_id, sep, on_bad_time, w,
+         CASE WHEN time_ms IS NULL THEN NULL ELSE ((time_ms - time_ms % (w * 1000)) % 86400000) END AS b,
+         COUNT(*) AS v
+  FROM sel WHERE task_no = 2 AND level = want_level AND regexp_full_match(message, pattern)
+  GROUP BY ALL
+), t2b AS (
+  SELECT *, SUM(CASE WHEN b IS NULL THEN v ELSE 0 END) OVER (PARTITION BY request_id) AS bad FROM t2
+), t2l AS (
+  SELECT request_id, sep, v,
+         printf('%02d:%02d:%02d', b // 3600000, (b // 60000) % 60, (b // 1000) % 60) || '-' ||
+         printf('%02d:%02d:%02d', ((b + w * 1000) % 86400000) // 3600000,
+                (((b + w * 1000) % 86400000) // 60000) % 60, (((b + w * 1000) % 86400000) // 1000) % 60) AS k
+  FROM t2b WHERE b IS NOT NULL AND NOT (on_bad_time = 'fail' AND bad > 0)
+), t3 AS (
+  SELECT request_id, sep, level AS k, COUNT(*) AS v FROM sel WHERE task_no = 3 GROUP BY ALL
+), t4 AS (
+  SELECT request_id, sep, level AS k, line_length AS v FROM (
+    SELECT request_id, sep, level, line_length,
+           row_number() OVER (PARTITION BY request_id, level ORDER BY message_length DESC, line_length DESC) AS rn
+    FROM sel WHERE task_no = 4
+  ) WHERE rn = 1
+), lines AS (
+  SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY k) AS position, k, v, sep
+  FROM t1 WHERE v > 0 AND NOT (on_bad_time = 'fail' AND bad > 0)
+  UNION ALL
+  SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY v DESC, k DESC), k, v, sep FROM t2l
+  UNION ALL
+  SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY k), k, v, sep FROM t3
+  UNION ALL
+  SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY k), k, v, sep FROM t4
+)
+"""
+
+REQUESTED_REPORTS_SQL = (
+    _BASE
+    + _REQUESTS
+    + """SELECT CAST(request_id AS BIGINT) AS request_id, CAST(position AS BIGINT) AS position,
+       k AS report_key, CAST(v AS BIGINT) AS report_value, k || sep || CAST(v AS VARCHAR) AS report_line
+FROM lines"""
+)
