@@ -43,6 +43,23 @@ from logweave.settings import (
 from logweave.sources.log_lines import SHIPPED_SCHEMA, input_lines
 
 
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider itself.
+
+    De-duplication state grows with the lines a report counts; the built-in
+    default holds every state version on the executor heap, RocksDB keeps it on
+    local disk with its changes checkpointed. The provider a query starts with
+    is recorded in its checkpoint, so a restart keeps it.
+    """
+    if spark.conf.get(_STATE_STORE_KEY, _IN_MEMORY_STATE) == _IN_MEMORY_STATE:
+        spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_STATE)
+
+
 def stream_shipped_lines(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Shipped log lines as a stream of the Parquet files arriving under ``landing_path``."""
     reader = spark.readStream.schema(SHIPPED_SCHEMA)
@@ -124,6 +141,7 @@ def run_updates(
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs every ``processing_time``.
     """
+    prefer_disk_state_store(running.sparkSession)
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(updates_path)
