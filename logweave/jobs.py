@@ -18,7 +18,7 @@ from logweave.operators.derive import with_interval, with_lengths, with_offset,
 from logweave.operators.filters import filter_level, filter_message, filter_time_range
 from logweave.operators.parse import FIELDS, keep_wellformed, parse_records
 from logweave.plans import analysis, reports, staged, tables
-from logweave.plans.requests import requested_reports as run_requests
+from logweave.plans.requests import run_requests
 from logweave.settings import MESSAGE_PATTERN
 from logweave.sources.interval_counts import distinct_counts, parse_count_lines, stored_count_lines
 from logweave.sources.log_lines import input_lines, log_text_scan as scan_lines, one_row_per_line, read_shipped_lines
@@ -219,7 +219,13 @@ def all_task_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requested_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored report request run against the log lines."""
     requests = spark.read.parquet(f"{tables_dir}/report_requests.parquet")
-    return run_requests(requests, shipped(spark, tables_dir), fresh_folder(spark, "requested-reports"))
+    return run_requests(requests, shipped(spark, tables_dir), fresh_folder(spark, "requested-reports")).reports
+
+
+def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each stored report request: ok, empty, failed or rejected, and why."""
+    requests = spark.read.parquet(f"{tables_dir}/report_requests.parquet")
+    return run_requests(requests, shipped(spark, tables_dir), fresh_folder(spark, "request-outcomes")).outcomes
 
 
 # --- stored interval counts ------------------------------------------------------
@@ -289,3 +295,8 @@ def log_records_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, f"{root}/records", tables.RECORD_COLUMNS)
 
 
+
+
+def malformed_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder, why input lines fail the layout: blank, stack trace, unknown level and so on."""
+    return analysis.malformed_line_reasons(lines_of(spark, tables_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.clock import bucket_start_ms, interval_label, time_of_day_ms
 from logweave.functions.patterns import matches_fully
-from logweave.operators.parse import parse_records, with_fields
+from logweave.operators.parse import malformed, parse_records, with_fields
 from logweave.settings import DEFAULT_INTERVAL_SECONDS, LOG_PATTERN, MESSAGE_PATTERN, check_interval_seconds
 from logweave.sources.log_lines import one_row_per_line
 
@@ -77,3 +77,38 @@ def bad_time_records(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFr
     return one_row_per_line(
         records.filter(time_of_day_ms("time_text").isNull()).select(*ids, "folder", "time_text", "level")
     )
+
+
+# Reasons a line is not a record, tested in this order; the first that applies is given.
+MALFORMED_REASONS = (
+    ("blank", r"\A\s*\z"),
+    ("line_terminator", "[\n\r\u0085\u2028\u2029]"),
+    ("stack_trace", r"\A(?:\s+at\s|Caused by:|\s*\.\.\.\s\d+\smore)"),
+    ("no_separator", r"\A(?![\s\S]*\s-\s)"),
+    ("unknown_level", r"\A\S+\s\[[^\]]*\]\s++(?!(?:WARN|ERROR|DEBUG|INFO)\s)"),
+    ("no_logger", r"\A\S+\s\[[^\]]*\]\s+(?:WARN|ERROR|DEBUG|INFO)\s+-\s"),
+)
+
+
+def malformed_reason(line: str = "line"):
+    """The first reason of :data:`MALFORMED_REASONS` that applies to a line, else ``other``."""
+    out = F.lit("other")
+    for reason, pattern in reversed(MALFORMED_REASONS):
+        out = F.when(F.col(line).rlike(pattern), F.lit(reason)).otherwise(out)
+    return out
+
+
+def malformed_line_reasons(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
+    """Per folder and reason, how many input lines are not records.
+
+    Tells a team why lines land in the quarantine: blank lines, line terminators
+    inside a line, stack traces, lines without a spaced hyphen, levels other than
+    the four upper-case ones, a missing logger, or something else.
+    """
+    ids = ["line_id"] if "line_id" in lines.columns else []
+    bad = malformed(lines, log_pattern).select(*ids, "folder", malformed_reason().alias("reason"))
+    return (
+        one_row_per_line(bad)
+        .groupBy("folder", "reason")
+        .agg(F.count(F.lit(1)).alias("line_count"))
+    )

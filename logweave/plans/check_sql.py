@@ -331,3 +331,22 @@ REQUESTED_REPORTS_SQL = (
        k AS report_key, CAST(v AS BIGINT) AS report_value, k || sep || CAST(v AS VARCHAR) AS report_line
 FROM lines"""
 )
+
+MALFORMED_LINE_REASONS_SQL = (
+    _BASE
+    + f""", bad AS (
+  SELECT line_id, folder, CASE
+    WHEN regexp_full_match(line, '{_WS}*') THEN 'blank'
+    WHEN regexp_matches(line, '[\\n\\r\\x{{85}}\\x{{2028}}\\x{{2029}}]') THEN 'line_terminator'
+    WHEN regexp_matches(line, '^(?:{_WS}+at{_WS}|Caused by:|{_WS}*\\.\\.\\.{_WS}[0-9]+{_WS}more)') THEN 'stack_trace'
+    WHEN NOT regexp_matches(line, '{_WS}-{_WS}') THEN 'no_separator'
+    WHEN regexp_matches(line, '^[^ \\t\\n\\x0B\\f\\r]+{_WS}\\[[^\\]]*\\]{_WS}+')
+         AND NOT regexp_matches(line, '^[^ \\t\\n\\x0B\\f\\r]+{_WS}\\[[^\\]]*\\]{_WS}+(?:WARN|ERROR|DEBUG|INFO){_WS}')
+      THEN 'unknown_level'
+    WHEN regexp_matches(line, '^[^ \\t\\n\\x0B\\f\\r]+{_WS}\\[[^\\]]*\\]{_WS}+(?:WARN|ERROR|DEBUG|INFO){_WS}+-{_WS}')
+      THEN 'no_logger'
+    ELSE 'other' END AS reason
+  FROM input WHERE NOT regexp_full_match(line, '{LOG_RE2}')
+)
+SELECT folder, reason, COUNT(*) AS line_count FROM bad GROUP BY folder, reason"""
+)

@@ -167,7 +167,8 @@ def branch(req: Request, facts: DataFrame, pattern_col: dict[str, str]) -> DataF
                 F.count_if(t.isNull()).alias("unreadable"),
             )
         )
-        report = _flagged(per_level, F.col("unreadable"), fail).filter(F.col("value") > 0)
+        # Rows of a failed request are kept until the end, so its failure is seen.
+        report = _flagged(per_level, F.col("unreadable"), fail).filter((F.col("value") > 0) | F.col("failed"))
         key, order = F.col("level"), [F.col("level").asc()]
     elif req.task_no == 2:
         width = check_interval_seconds(req.interval_seconds)
@@ -178,7 +179,7 @@ def branch(req: Request, facts: DataFrame, pattern_col: dict[str, str]) -> DataF
             .agg(F.count(F.lit(1)).alias("value"))
         )
         unreadable = F.when(F.col("bucket_ms").isNull(), F.col("value")).otherwise(F.lit(0))
-        report = _flagged(per_bucket, unreadable, fail).filter(F.col("bucket_ms").isNotNull())
+        report = _flagged(per_bucket, unreadable, fail).filter(F.col("bucket_ms").isNotNull() | F.col("failed"))
         report = report.withColumn("time_interval", interval_label("bucket_ms", width))
         key = F.col("time_interval")
         order = [F.col("value").desc(), F.col("time_interval").desc()]
@@ -218,15 +219,32 @@ def write_request_reports(reports: DataFrame, path: str) -> None:
     )
 
 
-def requested_reports(
+@dataclass(frozen=True)
+class RequestRun:
+    """The lines of every successful report, and one outcome row per request."""
+
+    reports: DataFrame
+    outcomes: DataFrame
+
+
+OUTCOME_SCHEMA = "request_id long, task_no int, outcome string, report_lines long, detail string"
+
+
+def run_requests(
     requests: DataFrame, shipped: DataFrame, output_root: str, log_pattern: str = LOG_PATTERN
-) -> DataFrame:
-    """Run every request; return the lines of each successful report, tagged with its request."""
+) -> RequestRun:
+    """Run every request; return the successful reports' lines and each request's outcome.
+
+    Outcomes are ``ok`` (report written), ``empty`` (ran, selected nothing),
+    ``failed`` (unreadable time under ``on_bad_time="fail"``) or ``rejected``
+    (never ran), with the reason in ``detail``.
+    """
     spark = shipped.sparkSession
     n = requests.count()
     if n > MAX_REQUESTS:
         raise ValueError(f"{n} requests in one call; at most {MAX_REQUESTS} are accepted")
     reqs = [_request_of(r) for r in requests.orderBy("request_id").collect()]
+    outcomes: dict[int, tuple] = {}
     runnable = []
     for req in reqs:
         problem = validate(req)
@@ -234,25 +252,47 @@ def requested_reports(
             runnable.append(req)
         else:
             log.error("request %s rejected: %s", req.request_id, problem)
+            outcomes[req.request_id] = (req.task_no, "rejected", 0, problem)
     patterns = sorted({r.message_pattern for r in runnable if _uses_pattern(r)})
     bad_patterns = invalid_patterns(spark, patterns)
     for req in [r for r in runnable if _uses_pattern(r) and r.message_pattern in bad_patterns]:
-        log.error("request %s rejected: invalid pattern: %s", req.request_id, bad_patterns[req.message_pattern])
+        problem = f"invalid pattern: {bad_patterns[req.message_pattern]}"
+        log.error("request %s rejected: %s", req.request_id, problem)
+        outcomes[req.request_id] = (req.task_no, "rejected", 0, problem)
     runnable = [r for r in runnable if not (_uses_pattern(r) and r.message_pattern in bad_patterns)]
     patterns = [p for p in patterns if p not in bad_patterns]
-    if not runnable:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-
-    facts = build_facts(shipped, patterns, f"{output_root}/_facts", log_pattern)
-    pattern_col = {p: f"m{i}" for i, p in enumerate(patterns)}
-    union = None
-    for req in runnable:
-        part = branch(req, facts, pattern_col)
-        union = part if union is None else union.unionByName(part)
-    done = materialize(union)
-    # At most one id per request, so the failed ones are fetched to log them.
-    for row in done.filter("failed").select("request_id").distinct().collect():
-        log.error("request %s failed: unreadable time of day in a selected record", row.request_id)
-    ok = done.filter(~F.col("failed")).drop("failed")
-    write_request_reports(ok, f"{output_root}/reports")
-    return ok
+    ok = spark.createDataFrame([], RESULT_SCHEMA)
+    if runnable:
+        facts = build_facts(shipped, patterns, f"{output_root}/_facts", log_pattern)
+        pattern_col = {p: f"m{i}" for i, p in enumerate(patterns)}
+        union = None
+        for req in runnable:
+            part = branch(req, facts, pattern_col)
+            union = part if union is None else union.unionByName(part)
+        done = materialize(union)
+        # At most one row per request, so the per-request summary is fetched to log and report it.
+        summary = {
+            r.request_id: (r.failed, r.lines)
+            for r in done.groupBy("request_id")
+            .agg(F.max("failed").alias("failed"), F.count(F.lit(1)).alias("lines"))
+            .collect()
+        }
+        for req in runnable:
+            failed, lines = summary.get(req.request_id, (False, 0))
+            if failed:
+                detail = "unreadable time of day in a selected record"
+                log.error("request %s failed: %s", req.request_id, detail)
+                outcomes[req.request_id] = (req.task_no, "failed", 0, detail)
+            else:
+                outcomes[req.request_id] = (req.task_no, "ok" if lines else "empty", lines, None)
+        ok = done.filter(~F.col("failed")).drop("failed")
+        write_request_reports(ok, f"{output_root}/reports")
+    rows = [(rid, *outcome) for rid, outcome in sorted(outcomes.items())]
+    return RequestRun(ok, spark.createDataFrame(rows, OUTCOME_SCHEMA))
+
+
+def requested_reports(
+    requests: DataFrame, shipped: DataFrame, output_root: str, log_pattern: str = LOG_PATTERN
+) -> DataFrame:
+    """Run every request; return the lines of each successful report, tagged with its request."""
+    return run_requests(requests, shipped, output_root, log_pattern).reports

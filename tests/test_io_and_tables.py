@@ -214,3 +214,42 @@ def test_group_rank_spread_over_slices_equals_a_window(spark):
     got = rank_in_groups(df, ("run_id",), order, num_partitions=6)
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("run_id").orderBy(*order)))
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_request_outcomes_agree_with_the_report_lines(spark, data_dir, scratch):
+    from logweave import jobs
+    from logweave.plans.check_sql import REQUESTED_REPORTS_SQL
+    from logweave.plans.requests import run_requests
+    from tests.helpers import duckdb_rows
+
+    tables_dir = f"{data_dir}/sf0.01"
+    requests = spark.read.parquet(f"{tables_dir}/report_requests.parquet")
+    run = run_requests(requests, jobs.shipped(spark, tables_dir), os.path.join(scratch, "run"))
+    outcomes = {r.request_id: r for r in run.outcomes.collect()}
+    assert len(outcomes) == requests.count()
+    expected = duckdb_rows(tables_dir, REQUESTED_REPORTS_SQL).groupby("request_id").size().to_dict()
+    for rid, row in outcomes.items():
+        assert row.report_lines == expected.get(rid, 0), rid
+        assert (row.outcome == "ok") == (rid in expected)
+    rejected = {r.request_id for r in requests.collect() if r.task_no not in (1, 2, 3, 4)}
+    rejected |= {
+        r.request_id
+        for r in requests.collect()
+        if r.task_no == 2 and r.interval_seconds is not None and not 1 <= r.interval_seconds <= 86400
+    }
+    assert {rid for rid, row in outcomes.items() if row.outcome == "rejected"} == rejected
+    assert any(row.outcome == "failed" for row in outcomes.values())
+
+
+def test_request_failing_on_its_only_records_is_reported_failed(spark, scratch):
+    from logweave.plans.requests import run_requests
+
+    shipped = shipped_of(spark, ["x", "noon [t] ERROR a.B - bf2bf2bf2bf2bf2"])
+    requests = spark.createDataFrame(
+        [(1, 1, None, None, None, None, None, None, None, "fail"), (2, 2, None, None, None, 60, None, None, None, None)],
+        "request_id long, task_no int, host string, range_start string, range_end string, interval_seconds int, "
+        "level string, message_pattern string, sep string, on_bad_time string",
+    )
+    run = run_requests(requests, shipped, os.path.join(scratch, "run"))
+    assert {r.request_id: r.outcome for r in run.outcomes.collect()} == {1: "failed", 2: "failed"}
+    assert run.reports.count() == 0

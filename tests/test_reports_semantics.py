@@ -223,3 +223,32 @@ def test_repartitioning_the_input_changes_nothing(spark):
     a = sorted(reports.level_counts(lines).collect())
     b = sorted(reports.level_counts(lines.repartition(5)).collect())
     assert a == b
+
+
+def test_malformed_line_reasons(spark):
+    from logweave.plans.analysis import malformed_line_reasons
+
+    texts = [
+        "",
+        "   ",
+        "10:00:00.000 [t] INFO  a.B - line break",
+        "    at a.B.run(B.java:7)",
+        "Caused by: java.io.IOException",
+        "10:00:00.000 [t] INFO  a.B no hyphen",
+        "10:00:00.000 [t] TRACE a.B - trace",
+        "10:00:00.000 [t]  info a.B - lower",
+        "10:00:00.000 [t] INFO  - no logger",
+        "10:00:00.000 [t]  INFO  - padded, no logger",
+        "just text - with a hyphen",
+        "10:00:00.000 [t] INFO  a.B - fine",
+    ]
+    got = {r.reason: r.line_count for r in malformed_line_reasons(lines_of(spark, texts)).collect()}
+    assert got == {
+        "blank": 2,
+        "line_terminator": 1,
+        "stack_trace": 2,
+        "no_separator": 1,
+        "unknown_level": 2,
+        "no_logger": 2,
+        "other": 1,
+    }
