@@ -135,13 +135,18 @@ def run_updates(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``running`` in update mode, appending each batch's changed rows to ``updates_path``.
 
     With ``available_now`` the query processes what has arrived and stops;
-    otherwise it runs every ``processing_time``.
+    otherwise it runs every ``processing_time``. ``state_partitions`` sets how
+    many partitions hold the state of a new checkpoint (default: the session's
+    ``spark.sql.shuffle.partitions``); a checkpoint keeps its count for life, so
+    size it for the state the stream will grow to.
     """
-    prefer_disk_state_store(running.sparkSession)
+    spark = running.sparkSession
+    prefer_disk_state_store(spark)
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(updates_path)
@@ -155,7 +160,16 @@ def run_updates(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The query copies the session's settings when it starts, so the count is set only around start().
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def current_report(spark: SparkSession, updates_path: str, keys: tuple[str, ...]) -> DataFrame:
