@@ -7,9 +7,10 @@ table; it is fetched to the driver (its size is checked) to plan the run.
 The work is shared across requests:
 
 1. The lines are parsed and de-duplicated once into a narrow *facts* table,
-   partitioned by folder: level, time of day, the two lengths and one boolean
-   per distinct message pattern of the requests. Each pattern's regex runs once
-   per record however many requests use it, and no message text is kept.
+   partitioned by folder: record counts per level, time of day and one boolean
+   per distinct message pattern of the requests, with the packed task-4
+   maximum. Each pattern's regex runs once per record however many requests
+   use it, and no message text is kept.
 2. Every request is one branch of a single union over the facts table; a host
    request reads only its folder's partition. Each branch aggregates to at most
    one row per level or bucket.
@@ -125,19 +126,30 @@ def _uses_pattern(req: Request) -> bool:
 
 
 def build_facts(shipped: DataFrame, patterns: list[str], path: str, log_pattern: str = LOG_PATTERN) -> DataFrame:
-    """Write the narrow per-record facts all requests read, partitioned by folder."""
+    """Write the per-record facts all requests read, aggregated and partitioned by folder.
+
+    Records are de-duplicated on narrow columns, then counted per folder, level,
+    time of day and pattern flags (``n``, with the packed task-4 maximum
+    ``packed``). Every report is a sum or maximum over these rows, and many
+    records share a millisecond, so requests read far fewer rows than records.
+    """
     records = records_of(input_lines(shipped), log_pattern)
-    flags = [matches_fully("message", p).alias(f"m{i}") for i, p in enumerate(patterns)]
-    narrow = records.select(
-        "line_id", "folder", "level", "time_ms", packed_lengths().alias("packed"), *flags
+    flag_names = [f"m{i}" for i in range(len(patterns))]
+    flags = [matches_fully("message", p).alias(name) for p, name in zip(patterns, flag_names)]
+    narrow = records.select("line_id", "folder", "level", "time_ms", packed_lengths().alias("packed"), *flags)
+    histogram = (
+        one_row_per_line(narrow)
+        .groupBy("folder", "level", "time_ms", *flag_names)
+        .agg(F.count(F.lit(1)).alias("n"), F.max("packed").alias("packed"))
     )
-    one_row_per_line(narrow).drop("line_id").write.mode("errorifexists").partitionBy("folder").parquet(path)
+    histogram.write.mode("errorifexists").partitionBy("folder").parquet(path)
     schema = T.StructType(
         [
             T.StructField("level", T.StringType()),
             T.StructField("time_ms", T.LongType()),
+            *[T.StructField(name, T.BooleanType()) for name in flag_names],
+            T.StructField("n", T.LongType()),
             T.StructField("packed", T.LongType()),
-            *[T.StructField(f"m{i}", T.BooleanType()) for i in range(len(patterns))],
             T.StructField("folder", T.StringType()),
         ]
     )
@@ -163,8 +175,8 @@ def branch(req: Request, facts: DataFrame, pattern_col: dict[str, str]) -> DataF
             rows.filter(F.col(pattern_col[req.message_pattern]))
             .groupBy("level")
             .agg(
-                F.count_if(t.between(F.lit(start_ms), F.lit(end_ms))).alias("value"),
-                F.count_if(t.isNull()).alias("unreadable"),
+                F.sum(F.when(t.between(F.lit(start_ms), F.lit(end_ms)), F.col("n")).otherwise(F.lit(0))).alias("value"),
+                F.sum(F.when(t.isNull(), F.col("n")).otherwise(F.lit(0))).alias("unreadable"),
             )
         )
         # Rows of a failed request are kept until the end, so its failure is seen.
@@ -176,7 +188,7 @@ def branch(req: Request, facts: DataFrame, pattern_col: dict[str, str]) -> DataF
             rows.filter(F.col("level") == F.lit(req.level))
             .filter(F.col(pattern_col[req.message_pattern]))
             .groupBy(bucket_start_ms(t, width).alias("bucket_ms"))
-            .agg(F.count(F.lit(1)).alias("value"))
+            .agg(F.sum("n").alias("value"))
         )
         unreadable = F.when(F.col("bucket_ms").isNull(), F.col("value")).otherwise(F.lit(0))
         report = _flagged(per_bucket, unreadable, fail).filter(F.col("bucket_ms").isNotNull() | F.col("failed"))
@@ -184,7 +196,7 @@ def branch(req: Request, facts: DataFrame, pattern_col: dict[str, str]) -> DataF
         key = F.col("time_interval")
         order = [F.col("value").desc(), F.col("time_interval").desc()]
     elif req.task_no == 3:
-        report = rows.groupBy("level").agg(F.count(F.lit(1)).alias("value")).withColumn("failed", F.lit(False))
+        report = rows.groupBy("level").agg(F.sum("n").alias("value")).withColumn("failed", F.lit(False))
         key, order = F.col("level"), [F.col("level").asc()]
     else:
         report = (
