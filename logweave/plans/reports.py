@@ -26,9 +26,9 @@ from logweave.functions.clock import bucket_start_ms, clock_label, clock_text_ms
 from logweave.functions.patterns import matches_fully
 from logweave.functions.text import code_points
 from logweave.operators.aggregate import (
+    count_by_level,
     drop_groups_with_unreadable,
     fail_on_unreadable,
-    interval_order,
     longest_by_level,
     rank_intervals,
 )
@@ -63,8 +63,7 @@ def _time(df: DataFrame):
 
 def level_counts_of_records(records: DataFrame, by: tuple[str, ...] = (), unique_lines: bool = False) -> DataFrame:
     """Records per level (and per ``by`` columns such as ``folder``)."""
-    narrow = _dedup(records.select(*_ids(records), *by, "level"), unique_lines)
-    return narrow.groupBy(*by, "level").agg(F.count(F.lit(1)).alias("message_count"))
+    return count_by_level(_dedup(records.select(*_ids(records), *by, "level"), unique_lines), by)
 
 
 def level_counts(lines: DataFrame, log_pattern: str = LOG_PATTERN, by: tuple[str, ...] = ()) -> DataFrame:
@@ -351,11 +350,3 @@ def reports_from_summary(
     task3 = by_level.select("level", F.col("records").cast("long").alias("message_count"))
     task4 = by_level.select("level", F.col("packed").bitwiseAND(F.lit((1 << 32) - 1)).cast("long").alias("line_length"))
     return {1: task1, 2: task2, 3: task3, 4: task4}
-
-
-def level_order():
-    return [F.col("level").asc()]
-
-
-def ranking_order():
-    return interval_order()

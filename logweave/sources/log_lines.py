@@ -31,9 +31,6 @@ SHIPPED_SCHEMA = T.StructType(
     ]
 )
 
-LINES_COLUMNS = ("line_id", "folder", "file_name", "byte_offset", "ingest_ts", "line")
-
-
 def read_shipped_lines(spark: SparkSession, path: str) -> DataFrame:
     """The shipped log table at ``path`` (Parquet), with its fixed schema.
 
@@ -95,10 +92,9 @@ def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     Spark's text reader skips hidden files, reads gzip by extension and splits
     on LF, CRLF or CR. The result has ``folder``, ``file_name`` and ``line``.
     """
-    text = spark.read.text(path)
-    src = F.col("_metadata.file_path")
-    return text.select(
-        folder_of(src).alias("folder"),
-        file_name_of(src).alias("file_name"),
+    source = F.col("_metadata.file_path")
+    return spark.read.text(path).select(
+        folder_of(source).alias("folder"),
+        file_name_of(source).alias("file_name"),
         F.col("value").alias("line"),
-    ).filter(is_visible_file(F.concat(F.lit("/"), F.col("file_name"))))
+    )
