@@ -193,20 +193,15 @@ def current_longest_message_line(spark: SparkSession, updates_path: str) -> Data
 
 def run_records_load(
     shipped: DataFrame,
-    records_path: str,
-    quarantine_path: str,
+    table_path: str,
     checkpoint_path: str,
     available_now: bool = True,
     log_pattern: str = LOG_PATTERN,
 ) -> StreamingQuery:
-    """Merge every arriving batch into the records table and the quarantine, exactly once."""
+    """Merge every arriving batch into the load table (records and quarantine), exactly once."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            tables.load_log_records(batch, records_path, quarantine_path, log_pattern)
-        finally:
-            batch.unpersist()
+        tables.load_log_records(batch, table_path, log_pattern)
 
     writer = shipped.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
     if available_now:

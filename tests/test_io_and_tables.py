@@ -135,14 +135,14 @@ def shipped_of(spark, texts, day=2, first_id=1, repeat=()):
 
 
 def test_records_load_is_idempotent_and_quarantines_the_rest(spark, scratch):
-    records_path, quarantine_path = os.path.join(scratch, "records"), os.path.join(scratch, "quarantine")
+    path = os.path.join(scratch, "load")
     day2 = shipped_of(spark, HAND_LOG, day=2, repeat=(2, 3))
-    tables.load_log_records(day2, records_path, quarantine_path)
-    tables.load_log_records(day2, records_path, quarantine_path)
+    tables.load_log_records(day2, path)
+    tables.load_log_records(day2, path)
     overlap = shipped_of(spark, HAND_LOG, day=2).unionByName(shipped_of(spark, HAND_LOG, day=3, first_id=100))
-    tables.load_log_records(overlap, records_path, quarantine_path)
-    records = tables.read_table(spark, records_path, tables.RECORD_COLUMNS)
-    quarantine = tables.read_table(spark, quarantine_path, tables.QUARANTINE_COLUMNS)
+    tables.load_log_records(overlap, path)
+    records = tables.records_table(spark, path)
+    quarantine = tables.quarantine_table(spark, path)
     ids = [r.line_id for r in records.collect()]
     assert len(ids) == len(set(ids))
     visible = [i for i in range(len(HAND_LOG)) if i % 5]
@@ -153,12 +153,12 @@ def test_records_load_is_idempotent_and_quarantines_the_rest(spark, scratch):
 
 
 def test_batched_load_resumes_after_a_stop(spark, scratch):
-    records_path, quarantine_path = os.path.join(scratch, "records"), os.path.join(scratch, "quarantine")
+    path = os.path.join(scratch, "load")
     shipped = shipped_of(spark, HAND_LOG, day=2).unionByName(shipped_of(spark, HAND_LOG, day=3, first_id=100))
-    first = tables.load_log_records_in_batches(shipped, records_path, quarantine_path, batch_days=1)
-    again = tables.load_log_records_in_batches(shipped, records_path, quarantine_path, batch_days=1)
+    first = tables.load_log_records_in_batches(shipped, path, batch_days=1)
+    again = tables.load_log_records_in_batches(shipped, path, batch_days=1)
     assert len(first) == 2 and again == []
-    ids = [r.line_id for r in spark.read.parquet(records_path).collect()]
+    ids = [r.line_id for r in tables.records_table(spark, path).collect()]
     assert len(ids) == len(set(ids)) == 18
 
 
@@ -253,3 +253,14 @@ def test_request_failing_on_its_only_records_is_reported_failed(spark, scratch):
     run = run_requests(requests, shipped, os.path.join(scratch, "run"))
     assert {r.request_id: r.outcome for r in run.outcomes.collect()} == {1: "failed", 2: "failed"}
     assert run.reports.count() == 0
+
+
+def test_loaded_quarantine_equals_the_quarantine_sql(spark, data_dir, scratch):
+    from logweave import jobs
+    from logweave.plans.check_sql import MALFORMED_LINE_QUARANTINE_SQL
+    from tests.helpers import assert_same_rows, duckdb_rows
+
+    tables_dir = f"{data_dir}/sf0.01"
+    path = os.path.join(scratch, "load")
+    tables.load_log_records(jobs.shipped(spark, tables_dir), path)
+    assert_same_rows(tables.quarantine_table(spark, path), duckdb_rows(tables_dir, MALFORMED_LINE_QUARANTINE_SQL))

@@ -67,11 +67,11 @@ def test_running_longest_message_line(spark, scratch):
 
 
 def test_stream_load_writes_each_line_once(spark, scratch):
-    rec, quar, ckpt = (os.path.join(scratch, n) for n in ("records", "quarantine", "ckpt"))
-    run_in_two_sessions(spark, scratch, lambda s: running.run_records_load(s, rec, quar, ckpt))
-    ids = sorted(r.line_id for r in tables.read_table(spark, rec, tables.RECORD_COLUMNS).collect())
+    load, ckpt = os.path.join(scratch, "load"), os.path.join(scratch, "ckpt")
+    run_in_two_sessions(spark, scratch, lambda s: running.run_records_load(s, load, ckpt))
+    ids = sorted(r.line_id for r in tables.records_table(spark, load).collect())
     assert ids == [1, 2, 3, 4, 5, 6, 7, 12, 13, 14, 15]
-    qids = sorted(r.line_id for r in tables.read_table(spark, quar, tables.QUARANTINE_COLUMNS).collect())
+    qids = sorted(r.line_id for r in tables.quarantine_table(spark, load).collect())
     assert qids == [8, 9, 10, 11]
 
 
