@@ -7,12 +7,12 @@ table; it is fetched to the driver (its size is checked) to plan the run.
 The work is shared across requests:
 
 1. The lines are parsed and de-duplicated once into a narrow *facts* table,
-   partitioned by folder: record counts per level, time of day and one boolean
+   clustered by folder: record counts per level, time of day and one boolean
    per distinct message pattern of the requests, with the packed task-4
    maximum. Each pattern's regex runs once per record however many requests
    use it, and no message text is kept.
 2. Every request is one branch of a single union over the facts table; a host
-   request reads only its folder's partition. Each branch aggregates to at most
+   request skips the files and row groups of other folders. Each branch aggregates to at most
    one row per level or bucket.
 3. The union is evaluated once; every successful report is then written in one
    job, each request to its own folder ``request_id=<id>`` in report order.
@@ -29,9 +29,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logweave.functions.clock import bucket_start_ms, clock_text_ms, interval_label
 from logweave.functions.patterns import full, matches_fully
@@ -126,7 +125,7 @@ def _uses_pattern(req: Request) -> bool:
 
 
 def build_facts(shipped: DataFrame, patterns: list[str], path: str, log_pattern: str = LOG_PATTERN) -> DataFrame:
-    """Write the per-record facts all requests read, aggregated and partitioned by folder.
+    """Write the per-record facts all requests read, aggregated and clustered by folder.
 
     Records are de-duplicated on narrow columns, then counted per folder, level,
     time of day and pattern flags (``n``, with the packed task-4 maximum
@@ -142,46 +141,36 @@ def build_facts(shipped: DataFrame, patterns: list[str], path: str, log_pattern:
         .groupBy("folder", "level", "time_ms", *flag_names)
         .agg(F.count(F.lit(1)).alias("n"), F.max("packed").alias("packed"))
     )
-    histogram.write.mode("errorifexists").partitionBy("folder").parquet(path)
-    schema = T.StructType(
-        [
-            T.StructField("level", T.StringType()),
-            T.StructField("time_ms", T.LongType()),
-            *[T.StructField(name, T.BooleanType()) for name in flag_names],
-            T.StructField("n", T.LongType()),
-            T.StructField("packed", T.LongType()),
-            T.StructField("folder", T.StringType()),
-        ]
-    )
-    return shipped.sparkSession.read.schema(schema).parquet(path)
-
-
-def _flagged(rows: DataFrame, unreadable: Column, fail: bool) -> DataFrame:
-    """Mark every row of a request that selected an unreadable time under ``fail``."""
-    if not fail:
-        return rows.withColumn("failed", F.lit(False))
-    total = F.sum(unreadable).over(Window.partitionBy())
-    return rows.withColumn("failed", total > 0)
+    # Range-partitioned and sorted on folder: a host request skips other folders' files and
+    # row groups by their statistics, and a folder holding many rows spans several files.
+    files = max(1, shipped.sparkSession.sparkContext.defaultParallelism)
+    order = ["folder", "level", "time_ms"]
+    histogram.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+    return shipped.sparkSession.read.parquet(path)
 
 
 def branch(req: Request, facts: DataFrame, pattern_col: dict[str, str]) -> DataFrame:
-    """One request's report lines over the facts, with a ``failed`` flag."""
+    """One request's aggregated rows over the facts, before numbering.
+
+    Columns: the request, its report key and value, whether the row is a report
+    line, how many selected records had an unreadable time, and sort keys that
+    order every task's report (``rank`` ascending, then ``key_up`` ascending,
+    then ``key_down`` descending).
+    """
     rows = facts if req.host is None else facts.filter(F.col("folder") == F.lit(req.host))
-    fail = req.on_bad_time == "fail"
     t = F.col("time_ms")
+    zero = F.lit(0).cast("long")
     if req.task_no == 1:
         start_ms, end_ms = clock_text_ms(req.start), clock_text_ms(req.end)
-        per_level = (
+        agg = (
             rows.filter(F.col(pattern_col[req.message_pattern]))
-            .groupBy("level")
+            .groupBy(F.col("level").alias("key"))
             .agg(
-                F.sum(F.when(t.between(F.lit(start_ms), F.lit(end_ms)), F.col("n")).otherwise(F.lit(0))).alias("value"),
-                F.sum(F.when(t.isNull(), F.col("n")).otherwise(F.lit(0))).alias("unreadable"),
+                F.sum(F.when(t.between(F.lit(start_ms), F.lit(end_ms)), F.col("n")).otherwise(zero)).alias("value"),
+                F.sum(F.when(t.isNull(), F.col("n")).otherwise(zero)).alias("unreadable"),
             )
         )
-        # Rows of a failed request are kept until the end, so its failure is seen.
-        report = _flagged(per_level, F.col("unreadable"), fail).filter((F.col("value") > 0) | F.col("failed"))
-        key, order = F.col("level"), [F.col("level").asc()]
+        is_line, rank, up, down = F.col("value") > 0, zero, F.col("key"), F.lit(None).cast("string")
     elif req.task_no == 2:
         width = check_interval_seconds(req.interval_seconds)
         per_bucket = (
@@ -190,29 +179,55 @@ def branch(req: Request, facts: DataFrame, pattern_col: dict[str, str]) -> DataF
             .groupBy(bucket_start_ms(t, width).alias("bucket_ms"))
             .agg(F.sum("n").alias("value"))
         )
-        unreadable = F.when(F.col("bucket_ms").isNull(), F.col("value")).otherwise(F.lit(0))
-        report = _flagged(per_bucket, unreadable, fail).filter(F.col("bucket_ms").isNotNull() | F.col("failed"))
-        report = report.withColumn("time_interval", interval_label("bucket_ms", width))
-        key = F.col("time_interval")
-        order = [F.col("value").desc(), F.col("time_interval").desc()]
+        bucket = F.col("bucket_ms")
+        agg = per_bucket.select(
+            interval_label(bucket, width).alias("key"),
+            "value",
+            F.when(bucket.isNull(), F.col("value")).otherwise(zero).alias("unreadable"),
+            bucket.isNotNull().alias("is_line"),
+        )
+        is_line, rank, up, down = F.col("is_line"), -F.col("value"), F.lit(None).cast("string"), F.col("key")
     elif req.task_no == 3:
-        report = rows.groupBy("level").agg(F.sum("n").alias("value")).withColumn("failed", F.lit(False))
-        key, order = F.col("level"), [F.col("level").asc()]
+        agg = rows.groupBy(F.col("level").alias("key")).agg(F.sum("n").alias("value"))
+        agg = agg.withColumn("unreadable", zero)
+        is_line, rank, up, down = F.lit(True), zero, F.col("key"), F.lit(None).cast("string")
     else:
-        report = (
-            rows.groupBy("level")
-            .agg(F.max("packed").alias("packed"))
-            .select("level", unpacked_line_length().alias("value"), F.lit(False).alias("failed"))
-        )
-        key, order = F.col("level"), [F.col("level").asc()]
-    # A report holds at most one row per level or per bucket of a day, so one ordered window is small.
-    numbered = report.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    return numbered.select(
+        agg = rows.groupBy(F.col("level").alias("key")).agg(F.max("packed").alias("packed"))
+        agg = agg.select("key", unpacked_line_length().alias("value"), zero.alias("unreadable"))
+        is_line, rank, up, down = F.lit(True), zero, F.col("key"), F.lit(None).cast("string")
+    return agg.select(
         F.lit(req.request_id).cast("long").alias("request_id"),
-        F.col("position").cast("long").alias("position"),
-        key.cast("string").alias("report_key"),
+        F.lit(req.on_bad_time == "fail").alias("fail_mode"),
+        F.lit(check_sep(req.sep)).alias("sep"),
+        F.col("key").cast("string").alias("report_key"),
         F.col("value").cast("long").alias("report_value"),
-        F.concat(key.cast("string"), F.lit(check_sep(req.sep)), F.col("value").cast("string")).alias("report_line"),
+        is_line.alias("is_line"),
+        F.col("unreadable").cast("long").alias("unreadable"),
+        rank.cast("long").alias("rank"),
+        up.alias("key_up"),
+        down.alias("key_down"),
+    )
+
+
+def number_lines(branches: DataFrame) -> DataFrame:
+    """Flag failed requests and number each request's report lines in its order.
+
+    Both windows partition by request, and a request holds at most one row per
+    level or per bucket of a day, so each window partition stays small.
+    """
+    per_request = Window.partitionBy("request_id")
+    flagged = branches.withColumn(
+        "failed", F.col("fail_mode") & (F.sum("unreadable").over(per_request) > 0)
+    )
+    # Rows of a failed request are kept until the end, so its failure is seen.
+    lines = flagged.filter(F.col("is_line") | F.col("failed"))
+    order = per_request.orderBy(F.col("rank").asc(), F.col("key_up").asc(), F.col("key_down").desc())
+    return lines.select(
+        "request_id",
+        F.row_number().over(order).cast("long").alias("position"),
+        "report_key",
+        "report_value",
+        F.concat(F.col("report_key"), F.col("sep"), F.col("report_value").cast("string")).alias("report_line"),
         "failed",
     )
 
@@ -281,7 +296,7 @@ def run_requests(
         for req in runnable:
             part = branch(req, facts, pattern_col)
             union = part if union is None else union.unionByName(part)
-        done = materialize(union)
+        done = materialize(number_lines(union))
         # At most one row per request, so the per-request summary is fetched to log and report it.
         summary = {
             r.request_id: (r.failed, r.lines)
