@@ -22,7 +22,7 @@ from logweave.plans.requests import run_requests
 from logweave.settings import MESSAGE_PATTERN
 from logweave.sources.interval_counts import distinct_counts, parse_count_lines, stored_count_lines
 from logweave.sources.log_lines import input_lines, log_text_scan as scan_lines, one_row_per_line, read_shipped_lines
-from logweave.sources.report_sink import with_positions, write_report
+from logweave.sources.report_sink import with_positions, write_numbered_reports, write_report
 from logweave.workspace import fresh_folder, materialize
 
 
@@ -197,15 +197,17 @@ def all_task_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four reports with default settings from one pass, each written to its own folder."""
     summary = materialize(reports.task_summary(lines_of(spark, tables_dir)))
     per_task = reports.reports_from_summary(summary, on_bad_time="drop")
-    root = fresh_folder(spark, "all-task-reports")
-    keys = {1: ("level", "message_count"), 2: ("time_interval", "message_count"), 3: ("level", "message_count"), 4: ("level", "line_length")}
+    keys = {
+        1: ("level", "message_count"),
+        2: ("time_interval", "message_count"),
+        3: ("level", "message_count"),
+        4: ("level", "line_length"),
+    }
     out = None
     for task_no, rep in per_task.items():
         key, value = keys[task_no]
-        order = interval_order() if task_no == 2 else _level_order()
         if "position" not in rep.columns:
-            rep = with_positions(rep, order)
-        write_report(rep, f"{root}/task-{task_no}", key, value, order)
+            rep = with_positions(rep, _level_order())
         part = rep.select(
             F.lit(task_no).cast("int").alias("task_no"),
             F.col("position").cast("long").alias("position"),
@@ -213,7 +215,9 @@ def all_task_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col(value).cast("long").alias("report_value"),
         )
         out = part if out is None else out.unionByName(part)
-    return out
+    done = materialize(out)
+    write_numbered_reports(done, fresh_folder(spark, "all-task-reports"), "task_no")
+    return done
 
 
 def requested_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

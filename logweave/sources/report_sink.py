@@ -53,3 +53,24 @@ def write_report(
         .select(report_line(key, value, sep).alias("value"))
     )
     lines.write.mode("errorifexists").text(path)
+
+
+def write_numbered_reports(
+    lines: DataFrame, path: str, report_col: str, sep: str = DEFAULT_SEP, num_files: int | None = None
+) -> None:
+    """Write several numbered reports in one job, each to ``path/<report_col>=<value>``.
+
+    ``lines`` holds ``report_col``, ``position``, ``report_key`` and
+    ``report_value``. Range partitioning on (report, position) keeps every
+    report's lines in order across its part files.
+    """
+    order = [F.col(report_col).asc(), F.col("position").asc()]
+    n = num_files or max(1, lines.sparkSession.sparkContext.defaultParallelism)
+    (
+        lines.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .select(report_col, report_line("report_key", "report_value", sep).alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy(report_col)
+        .text(path)
+    )

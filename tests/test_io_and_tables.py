@@ -264,3 +264,14 @@ def test_loaded_quarantine_equals_the_quarantine_sql(spark, data_dir, scratch):
     path = os.path.join(scratch, "load")
     tables.load_log_records(jobs.shipped(spark, tables_dir), path)
     assert_same_rows(tables.quarantine_table(spark, path), duckdb_rows(tables_dir, MALFORMED_LINE_QUARANTINE_SQL))
+
+
+def test_numbered_reports_go_to_their_own_folders_in_order(spark, scratch):
+    from logweave.sources.report_sink import write_numbered_reports
+
+    rows = [(t, p, f"k{p:03d}", p * t) for t in (1, 2) for p in range(1, 41)]
+    df = spark.createDataFrame(rows, "task_no int, position long, report_key string, report_value long")
+    out = os.path.join(scratch, "reports")
+    write_numbered_reports(df, out, "task_no", num_files=5)
+    for t in (1, 2):
+        assert read_report(os.path.join(out, f"task_no={t}")) == [f"k{p:03d},{p * t}" for p in range(1, 41)]
