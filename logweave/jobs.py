@@ -304,3 +304,8 @@ def log_records_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def malformed_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder, why input lines fail the layout: blank, stack trace, unknown level and so on."""
     return analysis.malformed_line_reasons(lines_of(spark, tables_dir))
+
+
+def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder, 60-second buckets with at least three times the folder's median matching ERROR count."""
+    return analysis.error_bursts(lines_of(spark, tables_dir))

@@ -9,6 +9,7 @@ from logweave.functions.clock import bucket_start_ms, interval_label, time_of_da
 from logweave.functions.patterns import matches_fully
 from logweave.operators.parse import malformed, parse_records, with_fields
 from logweave.settings import DEFAULT_INTERVAL_SECONDS, LOG_PATTERN, MESSAGE_PATTERN, check_interval_seconds
+from logweave.plans.reports import error_interval_counts
 from logweave.sources.log_lines import one_row_per_line
 
 
@@ -112,3 +113,38 @@ def malformed_line_reasons(lines: DataFrame, log_pattern: str = LOG_PATTERN) ->
         .groupBy("folder", "reason")
         .agg(F.count(F.lit(1)).alias("line_count"))
     )
+
+
+def error_bursts(
+    lines: DataFrame,
+    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
+    factor: float = 3.0,
+    min_count: int = 3,
+    message_pattern: str = MESSAGE_PATTERN,
+    log_pattern: str = LOG_PATTERN,
+) -> DataFrame:
+    """Per folder, the buckets whose matching ERROR count stands out from the folder's usual.
+
+    A bucket is a burst when it holds at least ``min_count`` counted records and
+    at least ``factor`` times the median count of the folder's non-empty
+    buckets. The median is exact; a folder has at most one row per bucket of a
+    day, so each group stays small. Unreadable times are left out.
+    """
+    counts = error_interval_counts(
+        lines, interval_seconds, message_pattern=message_pattern, on_bad_time="drop", log_pattern=log_pattern, by=("folder",)
+    )
+    medians = counts.groupBy("folder").agg(F.percentile("message_count", 0.5).alias("folder_median"))
+    return (
+        counts.join(medians, "folder")
+        .filter(
+            (F.col("message_count") >= F.lit(min_count))
+            & (F.col("message_count") >= F.lit(factor) * F.col("folder_median"))
+        )
+        .select(
+            "folder",
+            "time_interval",
+            "message_count",
+            "folder_median",
+            (F.col("message_count") / F.col("folder_median")).alias("ratio"),
+        )
+    )

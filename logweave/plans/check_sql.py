@@ -350,3 +350,17 @@ MALFORMED_LINE_REASONS_SQL = (
 )
 SELECT folder, reason, COUNT(*) AS line_count FROM bad GROUP BY folder, reason"""
 )
+
+ERROR_BURSTS_SQL = (
+    _BASE
+    + f""", per_folder AS (
+  SELECT folder, {_interval(_bucket('time_ms', 60), 60)} AS time_interval, COUNT(*) AS message_count
+  FROM timed WHERE level = 'ERROR' AND matches AND time_ms IS NOT NULL GROUP BY 1, 2
+), medians AS (
+  SELECT folder, CAST(quantile_cont(message_count, 0.5) AS DOUBLE) AS folder_median FROM per_folder GROUP BY folder
+)
+SELECT p.folder, p.time_interval, p.message_count, m.folder_median,
+       p.message_count / m.folder_median AS ratio
+FROM per_folder p JOIN medians m USING (folder)
+WHERE p.message_count >= 3 AND p.message_count >= 3.0 * m.folder_median"""
+)
