@@ -252,3 +252,16 @@ def test_malformed_line_reasons(spark):
         "no_logger": 2,
         "other": 1,
     }
+
+
+def test_error_bursts_stand_out_from_the_folder_median(spark):
+    from logweave.plans.analysis import error_bursts
+
+    quiet = [f"10:{m:02d}:00.000 [t] ERROR a.B - bf2bf2bf2bf2bf2" for m in range(5)]
+    burst = ["10:30:00.000 [t] ERROR a.B - bf2bf2bf2bf2bf2"] * 4
+    other = lines_of(spark, ["11:00:00.000 [t] ERROR a.B - bf2bf2bf2bf2bf2"] * 2, folder="host-b").withColumn(
+        "line_id", F.col("line_id") + 100
+    )
+    lines = lines_of(spark, quiet + burst).unionByName(other)
+    rows = [(r.folder, r.time_interval, r.message_count, r.folder_median) for r in error_bursts(lines).collect()]
+    assert rows == [("host-a", "10:30:00-10:31:00", 4, 1.0)]
