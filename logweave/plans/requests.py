@@ -4,7 +4,9 @@ Each request names a task (1 to 4), an optional host folder and optional
 parameters; NULL fields take the defaults. The requests table is a small control
 table; it is fetched to the driver (its size is checked) to plan the run.
 
-The work is shared across requests:
+The work is shared across requests (in passes of at most ``PATTERNS_PER_PASS``
+distinct patterns and jobs of at most ``REQUESTS_PER_JOB`` requests, so neither
+a pass nor a plan grows with the number of requests):
 
 1. The lines are parsed and de-duplicated once into a narrow *facts* table,
    clustered by folder: record counts per level, time of day and one boolean
@@ -55,6 +57,10 @@ log = logging.getLogger(__name__)
 
 # Requests are control data; more than this many in one call is refused.
 MAX_REQUESTS = 10_000
+# Distinct message patterns evaluated in one pass over the lines.
+PATTERNS_PER_PASS = 32
+# Request branches planned into one job.
+REQUESTS_PER_JOB = 100
 
 RESULT_COLUMNS = ("request_id", "position", "report_key", "report_value", "report_line")
 RESULT_SCHEMA = "request_id long, position long, report_key string, report_value long, report_line string"
@@ -290,13 +296,30 @@ def run_requests(
     patterns = [p for p in patterns if p not in bad_patterns]
     ok = spark.createDataFrame([], RESULT_SCHEMA)
     if runnable:
-        facts = build_facts(shipped, patterns, f"{output_root}/_facts", log_pattern)
-        pattern_col = {p: f"m{i}" for i, p in enumerate(patterns)}
-        union = None
-        for req in runnable:
-            part = branch(req, facts, pattern_col)
-            union = part if union is None else union.unionByName(part)
-        done = materialize(number_lines(union))
+        # Each pass over the lines evaluates a bounded number of patterns; requests
+        # without a pattern ride along with the first pass.
+        passes = [patterns[i : i + PATTERNS_PER_PASS] for i in range(0, len(patterns), PATTERNS_PER_PASS)] or [[]]
+        pass_of = {p: k for k, chunk in enumerate(passes) for p in chunk}
+
+        def pass_for(req: Request) -> int:
+            return pass_of[req.message_pattern] if _uses_pattern(req) else 0
+
+        parts = []
+        for k, chunk in enumerate(passes):
+            mine = [r for r in runnable if pass_for(r) == k]
+            if not mine:
+                continue
+            facts = build_facts(shipped, chunk, f"{output_root}/_facts-{k}", log_pattern)
+            pattern_col = {p: f"m{i}" for i, p in enumerate(chunk)}
+            for start in range(0, len(mine), REQUESTS_PER_JOB):
+                union = None
+                for req in mine[start : start + REQUESTS_PER_JOB]:
+                    part = branch(req, facts, pattern_col)
+                    union = part if union is None else union.unionByName(part)
+                parts.append(materialize(number_lines(union)))
+        done = parts[0]
+        for part in parts[1:]:
+            done = done.unionByName(part)
         # At most one row per request, so the per-request summary is fetched to log and report it.
         summary = {
             r.request_id: (r.failed, r.lines)

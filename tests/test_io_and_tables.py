@@ -275,3 +275,23 @@ def test_numbered_reports_go_to_their_own_folders_in_order(spark, scratch):
     write_numbered_reports(df, out, "task_no", num_files=5)
     for t in (1, 2):
         assert read_report(os.path.join(out, f"task_no={t}")) == [f"k{p:03d},{p * t}" for p in range(1, 41)]
+
+
+def test_requests_split_over_passes_and_jobs_give_the_same_lines(spark, scratch, monkeypatch):
+    from logweave.plans import requests as runner
+
+    shipped = shipped_of(spark, HAND_LOG, repeat=(2,))
+    rows = [
+        (i, 1 + i % 4, None, "10:00:00.000", "10:01:00.000", 60, None, pattern, None, "drop")
+        for i, pattern in enumerate(["(.*)(bf2){5}(.*)", ".*", "(.*)(K7m){5}(.*)", None, ".*a.*", "(.*)x(.*)"] * 2)
+    ]
+    requests = spark.createDataFrame(
+        rows,
+        "request_id long, task_no int, host string, range_start string, range_end string, interval_seconds int, "
+        "level string, message_pattern string, sep string, on_bad_time string",
+    )
+    whole = sorted(runner.run_requests(requests, shipped, os.path.join(scratch, "a")).reports.collect())
+    monkeypatch.setattr(runner, "PATTERNS_PER_PASS", 2)
+    monkeypatch.setattr(runner, "REQUESTS_PER_JOB", 3)
+    split = sorted(runner.run_requests(requests, shipped, os.path.join(scratch, "b")).reports.collect())
+    assert whole == split and len(whole) > 10
