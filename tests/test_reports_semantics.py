@@ -265,3 +265,19 @@ def test_error_bursts_stand_out_from_the_folder_median(spark):
     lines = lines_of(spark, quiet + burst).unionByName(other)
     rows = [(r.folder, r.time_interval, r.message_count, r.folder_median) for r in error_bursts(lines).collect()]
     assert rows == [("host-a", "10:30:00-10:31:00", 4, 1.0)]
+
+
+def test_a_line_copied_into_a_third_of_all_rows_counts_once(spark):
+    hot = [(1, "host-a", "app.log", 0, dt.datetime(2026, 2, 2, 10), "10:00:00.000 [t] INFO  a.B - hot")] * 3000
+    rest = [
+        (i, "host-a", "app.log", i, dt.datetime(2026, 2, 2, 10), f"10:00:00.000 [t] ERROR a.B - m{i}")
+        for i in range(2, 6002)
+    ]
+    lines = spark.createDataFrame(
+        hot + rest,
+        "line_id long, folder string, file_name string, byte_offset long, ingest_ts timestamp_ntz, line string",
+    ).repartition(6)
+    assert as_dict(reports.level_counts(lines), "level", "message_count") == {"INFO": 1, "ERROR": 6000}
+    plan = reports.level_counts(lines)._jdf.queryExecution().executedPlan().toString().splitlines()
+    exchange = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(line_id" in line)
+    assert "HashAggregate(keys=[line_id" in plan[exchange + 1]
