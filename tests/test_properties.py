@@ -57,3 +57,33 @@ def test_reports_match_brute_force(spark, texts):
     assert {r.level: r.message_count for r in summary[1].collect()} == in_range
     assert {r.level: r.line_length for r in summary[4].collect()} == longest
     assert sum(levels.values()) == reports.level_counts(lines).groupBy().sum("message_count").first()[0] or not levels
+
+
+def read_clock(text):
+    """The time-of-day rule read by hand: NULL when unreadable or too large for a long."""
+    m = re.match(r"[ \t]*([0-9]+):([0-9]+):([0-9]+)\.([0-9]+)", text)
+    if not m:
+        return None
+    h, mi, s, f = (int(g) for g in m.groups())
+    value = ((h * 60 + mi) * 60 + s) * 1000 + f
+    return value if value < 2**63 and max(h, mi, s, f) < 2**63 else None
+
+
+CLOCK_PARTS = st.sampled_from(["0", "5", "07", "23", "59", "999", "25", "47", "123456789012345678901", ""])
+CLOCKS = st.builds(
+    lambda lead, h, m, s, f, sep, tail: f"{lead}{h}:{m}:{s}{sep}{f}{tail}",
+    st.sampled_from(["", " ", "\t", "  \t", "x"]),
+    CLOCK_PARTS, CLOCK_PARTS, CLOCK_PARTS, CLOCK_PARTS,
+    st.sampled_from([".", ",", ":"]),
+    st.sampled_from(["", " trailing", ".5", ":00"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(CLOCKS, min_size=1, max_size=30))
+def test_clock_reading_matches_the_rule(spark, texts):
+    from logweave.functions.clock import time_of_day_ms
+
+    df = spark.createDataFrame([(t,) for t in texts], "time_text string")
+    got = [r.ms for r in df.select(time_of_day_ms("time_text").alias("ms")).collect()]
+    assert got == [read_clock(t) for t in texts]
