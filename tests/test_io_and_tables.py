@@ -295,3 +295,14 @@ def test_requests_split_over_passes_and_jobs_give_the_same_lines(spark, scratch,
     monkeypatch.setattr(runner, "REQUESTS_PER_JOB", 3)
     split = sorted(runner.run_requests(requests, shipped, os.path.join(scratch, "b")).reports.collect())
     assert whole == split and len(whole) > 10
+
+
+def test_staged_ranking_with_another_separator_and_several_files(spark, scratch):
+    texts = [f"10:{m:02d}:00.000 [t] ERROR a.B - bf2bf2bf2bf2bf2" for m in range(20) for _ in range(m % 3 + 1)]
+    lines = lines_of(spark, texts)
+    counts, ranking = os.path.join(scratch, "counts"), os.path.join(scratch, "ranking")
+    got = staged.staged_interval_ranking(lines, counts, ranking, sep=":", num_files=3)
+    assert all(":" in line and "," not in line for line in read_report(counts))
+    expected = reports.error_interval_ranking(lines).orderBy("position").collect()
+    assert read_report(ranking) == [f"{r.time_interval}:{r.message_count}" for r in expected]
+    assert sorted(got.collect()) == sorted(expected)
