@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweave.functions.clock import bucket_start_ms, clock_text_ms, interval_label, time_of_day_ms
 from logweave.functions.patterns import matches_fully
-from logweave.functions.text import code_points
+from logweave.functions.text import code_points, file_name_of, folder_of
 from logweave.operators.aggregate import packed_lengths, unpacked_line_length
 from logweave.operators.parse import parse_records
 from logweave.plans import tables
@@ -68,13 +68,37 @@ def stream_shipped_lines(spark: SparkSession, landing_path: str, max_files_per_t
     return reader.parquet(landing_path)
 
 
-def _records(shipped: DataFrame, log_pattern: str) -> DataFrame:
-    return parse_records(input_lines(shipped), log_pattern)
+def stream_log_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of plain log files as they arrive under ``path``: ``folder``, ``file_name``, ``line``.
+
+    Each file is read once when it appears, so lines carry no ids and need no
+    de-duplication; hidden files are skipped, CR and CRLF endings removed.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    source = F.col("_metadata.file_path")
+    return reader.text(path).select(
+        folder_of(source).alias("folder"), file_name_of(source).alias("file_name"), F.col("value").alias("line")
+    )
+
+
+def _records(stream: DataFrame, log_pattern: str) -> DataFrame:
+    """Records of a stream of shipped rows (with ``file_path``) or of plain lines."""
+    lines = input_lines(stream) if "file_path" in stream.columns else stream
+    return parse_records(lines, log_pattern)
+
+
+def _once_per_line(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns, one row per ``line_id`` across batches when lines carry ids."""
+    if "line_id" not in rows.columns:
+        return rows.select(*columns)
+    return rows.select("line_id", *columns).dropDuplicates(["line_id"])
 
 
 def running_level_counts(shipped: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
     """Records per level so far: ``level``, ``message_count``."""
-    seen = _records(shipped, log_pattern).select("line_id", "level").dropDuplicates(["line_id"])
+    seen = _once_per_line(_records(shipped, log_pattern), ["level"])
     return seen.groupBy("level").agg(F.count(F.lit(1)).alias("message_count"))
 
 
@@ -88,13 +112,10 @@ def running_level_counts_in_range(
     """Task 1 so far, unreadable times skipped: ``level``, ``message_count``."""
     start_ms, end_ms = clock_text_ms(start), clock_text_ms(end)
     records = _records(shipped, log_pattern)
-    selected = (
-        records.filter(matches_fully("message", message_pattern))
-        .select("line_id", "level", time_of_day_ms("time_text").alias("time_ms"))
-        .filter(F.col("time_ms").between(F.lit(start_ms), F.lit(end_ms)))
-        .select("line_id", "level")
-        .dropDuplicates(["line_id"])
+    in_range = records.filter(matches_fully("message", message_pattern)).filter(
+        time_of_day_ms("time_text").between(F.lit(start_ms), F.lit(end_ms))
     )
+    selected = _once_per_line(in_range, ["level"])
     return selected.groupBy("level").agg(F.count(F.lit(1)).alias("message_count"))
 
 
@@ -108,13 +129,13 @@ def running_interval_counts(
     """Matching records of ``level`` per bucket so far, unreadable times skipped."""
     width = check_interval_seconds(interval_seconds)
     records = _records(shipped, log_pattern)
-    selected = (
+    bucketed = (
         records.filter(F.col("level") == F.lit(level))
         .filter(matches_fully("message", message_pattern))
-        .select("line_id", bucket_start_ms(time_of_day_ms("time_text"), width).alias("bucket_ms"))
+        .withColumn("bucket_ms", bucket_start_ms(time_of_day_ms("time_text"), width))
         .filter(F.col("bucket_ms").isNotNull())
-        .dropDuplicates(["line_id"])
     )
+    selected = _once_per_line(bucketed, ["bucket_ms"])
     return selected.groupBy("bucket_ms").agg(F.count(F.lit(1)).alias("message_count"))
 
 

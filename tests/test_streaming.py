@@ -80,3 +80,22 @@ def test_stream_dedup_keeps_hidden_files_and_drops_copies(spark, scratch):
     run_in_two_sessions(spark, scratch, lambda s: running.run_shipped_dedup(s, out, ckpt))
     ids = sorted(r.line_id for r in tables.read_table(spark, out, tables.SHIPPED_COLUMNS).collect())
     assert ids == list(range(1, 16)) + [99]
+
+
+def test_running_reports_over_a_plain_log_folder(spark, scratch):
+    from logweave.sources.log_lines import read_log_folder
+
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    updates, ckpt = os.path.join(scratch, "updates"), os.path.join(scratch, "ckpt")
+    halves = (HAND_LOG[:7], HAND_LOG[7:])
+    for k, part in enumerate(halves):
+        with open(os.path.join(folder, f"app.{k}.log"), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join(part) + "\r\n")
+        with open(os.path.join(folder, f"_upload.{k}.tmp"), "w", encoding="utf-8") as fh:
+            fh.write(HAND_LOG[0] + "\n")
+        stream = running.stream_log_folder(spark, folder, max_files_per_trigger=1)
+        running.run_updates(running.running_interval_counts(stream), updates, ckpt).awaitTermination()
+    got = {r.time_interval: r.message_count for r in running.current_interval_counts(spark, updates).collect()}
+    want = {r.time_interval: r.message_count for r in reports.error_interval_counts(read_log_folder(spark, folder)).collect()}
+    assert got == want == {"10:01:00-10:02:00": 2, "23:59:00-00:00:00": 1, "10:00:00-10:01:00": 1}
