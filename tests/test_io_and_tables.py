@@ -306,3 +306,20 @@ def test_staged_ranking_with_another_separator_and_several_files(spark, scratch)
     expected = reports.error_interval_ranking(lines).orderBy("position").collect()
     assert read_report(ranking) == [f"{r.time_interval}:{r.message_count}" for r in expected]
     assert sorted(got.collect()) == sorted(expected)
+
+
+def test_reports_over_a_loaded_records_table_need_no_deduplication(spark, scratch):
+    path = os.path.join(scratch, "load")
+    shipped = shipped_of(spark, HAND_LOG, repeat=(2, 3, 7))
+    tables.load_log_records(shipped, path)
+    records = tables.records_table(spark, path)
+    from_table = reports.level_counts_of_records(records, unique_lines=True)
+    from logweave.sources.log_lines import input_lines
+
+    from_lines = reports.level_counts(input_lines(shipped))
+    assert sorted(from_table.collect()) == sorted(from_lines.collect())
+    ranked = reports.interval_counts_of_records(records, 60, on_bad_time="drop", unique_lines=True)
+    direct = reports.error_interval_counts(input_lines(shipped), 60, on_bad_time="drop")
+    assert sorted(ranked.collect()) == sorted(direct.collect())
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert "line_id" not in plan.split("ReadSchema")[-1].split(">")[0]
