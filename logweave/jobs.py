@@ -309,3 +309,14 @@ def malformed_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder, 60-second buckets with at least three times the folder's median matching ERROR count."""
     return analysis.error_bursts(lines_of(spark, tables_dir))
+
+
+def level_counts_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 3 the load-once way: load the lines into the records table, then count levels from it.
+
+    The records table holds one row per line, so the count needs no
+    de-duplication and reads only the ``level`` column.
+    """
+    path = f"{fresh_folder(spark, 'records-for-reports')}/load"
+    tables.load_log_records(shipped(spark, tables_dir), path)
+    return reports.level_counts_of_records(tables.records_table(spark, path), unique_lines=True)

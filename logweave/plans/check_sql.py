@@ -364,3 +364,5 @@ SELECT p.folder, p.time_interval, p.message_count, m.folder_median,
 FROM per_folder p JOIN medians m USING (folder)
 WHERE p.message_count >= 3 AND p.message_count >= 3.0 * m.folder_median"""
 )
+
+LEVEL_COUNTS_FROM_RECORDS_SQL = LEVEL_COUNTS_SQL
