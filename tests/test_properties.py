@@ -56,7 +56,8 @@ def test_reports_match_brute_force(spark, texts):
     assert {r.level: r.message_count for r in summary[3].collect()} == levels
     assert {r.level: r.message_count for r in summary[1].collect()} == in_range
     assert {r.level: r.line_length for r in summary[4].collect()} == longest
-    assert sum(levels.values()) == reports.level_counts(lines).groupBy().sum("message_count").first()[0] or not levels
+    total = reports.level_counts(lines).groupBy().sum("message_count").first()[0] or 0
+    assert total == sum(levels.values())
 
 
 def read_clock(text):
