@@ -323,3 +323,15 @@ def test_reports_over_a_loaded_records_table_need_no_deduplication(spark, scratc
     assert sorted(ranked.collect()) == sorted(direct.collect())
     plan = from_table._jdf.queryExecution().executedPlan().toString()
     assert "line_id" not in plan.split("ReadSchema")[-1].split(">")[0]
+
+
+def test_per_folder_reports_over_several_plain_log_folders(spark, scratch):
+    root = os.path.join(scratch, "hosts")
+    for host, texts in (("host-a", HAND_LOG[:7]), ("host-b", HAND_LOG[7:])):
+        os.makedirs(os.path.join(root, host))
+        with open(os.path.join(root, host, "app.log"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(texts) + "\n")
+    lines = read_log_folder(spark, os.path.join(root, "*"))
+    rep = reports.level_counts(lines, by=("folder",))
+    got = {(r.folder.rsplit("/", 1)[-1], r.level): r.message_count for r in rep.collect()}
+    assert got == {("host-a", "ERROR"): 5, ("host-a", "WARN"): 1, ("host-a", "INFO"): 1, ("host-b", "DEBUG"): 3, ("host-b", "INFO"): 1}
