@@ -31,6 +31,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -309,14 +310,20 @@ def run_requests(
             mine = [r for r in runnable if pass_for(r) == k]
             if not mine:
                 continue
+            # Every branch of the pass reads the facts, an aggregate far smaller than the
+            # records; they are kept for the pass and released once its results are checkpointed.
             facts = build_facts(shipped, chunk, f"{output_root}/_facts-{k}", log_pattern)
+            facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
             pattern_col = {p: f"m{i}" for i, p in enumerate(chunk)}
-            for start in range(0, len(mine), REQUESTS_PER_JOB):
-                union = None
-                for req in mine[start : start + REQUESTS_PER_JOB]:
-                    part = branch(req, facts, pattern_col)
-                    union = part if union is None else union.unionByName(part)
-                parts.append(materialize(number_lines(union)))
+            try:
+                for start in range(0, len(mine), REQUESTS_PER_JOB):
+                    union = None
+                    for req in mine[start : start + REQUESTS_PER_JOB]:
+                        part = branch(req, facts, pattern_col)
+                        union = part if union is None else union.unionByName(part)
+                    parts.append(materialize(number_lines(union)))
+            finally:
+                facts.unpersist()
         done = parts[0]
         for part in parts[1:]:
             done = done.unionByName(part)
