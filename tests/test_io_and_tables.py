@@ -335,3 +335,19 @@ def test_per_folder_reports_over_several_plain_log_folders(spark, scratch):
     rep = reports.level_counts(lines, by=("folder",))
     got = {(r.folder.rsplit("/", 1)[-1], r.level): r.message_count for r in rep.collect()}
     assert got == {("host-a", "ERROR"): 5, ("host-a", "WARN"): 1, ("host-a", "INFO"): 1, ("host-b", "DEBUG"): 3, ("host-b", "INFO"): 1}
+
+
+def test_each_stored_run_gets_its_own_ranked_report(spark, scratch):
+    lines = [(1, f"10:{m:02d}:00-10:{m + 1:02d}:00,{m % 7}") for m in range(40)]
+    lines += [(2, "09:00:00-09:01:00,5"), (2, "09:01:00-09:02:00,5"), (2, "09:01:00-09:02:00,5"), (2, "bad,1")]
+    count_lines = spark.createDataFrame(lines, "run_id long, line string")
+    ranking = staged.stored_interval_ranking(count_lines)
+    out = os.path.join(scratch, "rankings")
+    staged.write_stored_rankings(ranking, out)
+    for run in (1, 2):
+        expected = [
+            f"{r.time_interval},{r.message_count}"
+            for r in ranking.filter(f"run_id = {run}").orderBy("position").collect()
+        ]
+        assert read_report(os.path.join(out, f"run_id={run}")) == expected
+    assert read_report(os.path.join(out, "run_id=2")) == ["09:01:00-09:02:00,5", "09:00:00-09:01:00,5"]
