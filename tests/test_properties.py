@@ -88,3 +88,33 @@ def test_clock_reading_matches_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "time_text string")
     got = [r.ms for r in df.select(time_of_day_ms("time_text").alias("ms")).collect()]
     assert got == [read_clock(t) for t in texts]
+
+
+def label_by_hand(time_ms, width_s):
+    """Bucket start and HH:mm:ss-HH:mm:ss label of a time, by the rule read by hand."""
+    w = width_s * 1000
+    start = (time_ms - time_ms % w) % 86_400_000
+    end = (start + w) % 86_400_000
+
+    def clock(ms):
+        s = ms // 1000
+        return f"{s // 3600:02d}:{s // 60 % 60:02d}:{s % 60:02d}"
+
+    return start, f"{clock(start)}-{clock(end)}"
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.integers(min_value=0, max_value=48 * 3_600_000 - 1), min_size=1, max_size=40),
+    st.sampled_from([1, 7, 13, 20, 60, 61, 300, 3599, 3600, 86_399, 86_400]),
+)
+def test_buckets_match_the_rule(spark, times, width):
+    from pyspark.sql import functions as F
+
+    from logweave.functions.clock import bucket_start_ms, interval_label
+
+    df = spark.createDataFrame([(t,) for t in times], "time_ms long")
+    rows = df.select(bucket_start_ms("time_ms", width).alias("b")).select(
+        "b", interval_label(F.col("b"), width).alias("label")
+    ).collect()
+    assert [(r.b, r.label) for r in rows] == [label_by_hand(t, width) for t in times]
