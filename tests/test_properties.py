@@ -118,3 +118,24 @@ def test_buckets_match_the_rule(spark, times, width):
         "b", interval_label(F.col("b"), width).alias("label")
     ).collect()
     assert [(r.b, r.label) for r in rows] == [label_by_hand(t, width) for t in times]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(1, 4), st.integers(0, 9), st.integers(0, 50)), min_size=1, max_size=80, unique=True),
+    st.integers(1, 9),
+)
+def test_group_rank_equals_a_window(spark, rows, slices):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from logweave.operators.aggregate import interval_order, rank_in_groups
+
+    df = spark.createDataFrame(
+        [(g, f"{k:02d}:00:00-{k:02d}:01:00", c) for g, k, c in rows],
+        "run_id long, time_interval string, message_count long",
+    ).distinct()
+    order = interval_order()
+    got = rank_in_groups(df, ("run_id",), order, num_partitions=slices)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("run_id").orderBy(*order)))
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
