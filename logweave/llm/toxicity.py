@@ -88,10 +88,10 @@ def fit_toxicity(
     labels: DataFrame,
     max_texts: int = 20_000,
     bits: int = 20,
-    alpha: float = 0.3,
+    alpha: float = 1.0,
     beta: float = 1.0,
     l1: float = 5.0,
-    l2: float = 1.0,
+    l2: float = 0.0,
     epochs: int = 3,
 ) -> ToxicityModel:
     """Fit the regression on at most ``max_texts`` labelled texts.
