@@ -7,12 +7,16 @@ match the whole text, so every pattern is anchored with ``\\A`` and ``\\z``
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def full(pattern: str) -> str:
-    """Anchor a pattern so it must match the whole string."""
+    """Anchor a pattern so it must match the whole string. A quotation left open (``\\Q``) ends with the pattern."""
+    if r"\Q" in re.sub(r"\\Q.*?\\E|\\[^Q]", "", pattern, flags=re.DOTALL):
+        pattern += r"\E"
     return r"\A(?:" + pattern + r")\z"
 
 

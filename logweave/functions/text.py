@@ -37,3 +37,8 @@ def is_visible_file(path: Column | str) -> Column:
 def code_points(text: Column | str) -> Column:
     """Length in Unicode code points (an emoji counts one), as a long."""
     return F.length(_c(text)).cast("long")
+
+
+def source_path() -> Column:
+    """The path of the file a row was read from, with blanks and non-ASCII letters as they are on disk."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

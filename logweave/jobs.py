@@ -295,12 +295,10 @@ def folder_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_records_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the log lines into a typed records table and a quarantine, merged by line_id."""
     root = fresh_folder(spark, "records-load")
-    tables.load_log_records_in_batches(shipped(spark, tables_dir), f"{root}/load")
+    tables.load_log_records_in_batches(shipped(spark, tables_dir), f"{root}/load", batch_days=1)
     return tables.records_table(spark, f"{root}/load")
 
 
-
-
 def malformed_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folder, why input lines fail the layout: blank, stack trace, unknown level and so on."""
     return analysis.malformed_line_reasons(lines_of(spark, tables_dir))

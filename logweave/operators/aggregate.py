@@ -19,13 +19,6 @@ def count_by_level(records: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return records.groupBy(*by, "level").agg(F.count(F.lit(1)).alias("message_count"))
 
 
-def count_by_interval(records: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Records per bucket: ``bucket_ms``, ``time_interval``, ``message_count``."""
-    return records.groupBy(*by, "bucket_ms", "time_interval").agg(
-        F.count(F.lit(1)).alias("message_count")
-    )
-
-
 def packed_lengths(message_length: str = "message_length", line_length: str = "line_length") -> Column:
     """Message length in the high 32 bits, line length in the low 32 bits.
 

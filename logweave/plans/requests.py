@@ -55,8 +55,6 @@ from logweave.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Requests are control data; more than this many in one call is refused.
-MAX_REQUESTS = 10_000
 # Distinct message patterns evaluated in one pass over the lines.
 PATTERNS_PER_PASS = 32
 # Request branches planned into one job.
@@ -273,9 +271,6 @@ def run_requests(
     (never ran), with the reason in ``detail``.
     """
     spark = shipped.sparkSession
-    n = requests.count()
-    if n > MAX_REQUESTS:
-        raise ValueError(f"{n} requests in one call; at most {MAX_REQUESTS} are accepted")
     reqs = [_request_of(r) for r in requests.orderBy("request_id").collect()]
     outcomes: dict[int, tuple] = {}
     runnable = []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.functions.text import file_name_of, folder_of, is_visible_file, strip_final_cr
+from logweave.functions.text import file_name_of, folder_of, is_visible_file, source_path, strip_final_cr
 
 # Schema of the shipped log table, read as declared and never inferred.
 SHIPPED_SCHEMA = T.StructType(
@@ -31,20 +31,10 @@ SHIPPED_SCHEMA = T.StructType(
     ]
 )
 
-def read_shipped_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The shipped log table at ``path`` (Parquet), with its fixed schema.
 
-    A large table arrives in many splits and is read as it is. A small one can
-    come as fewer splits than there are cores (a single row group is read by a
-    single task), which would leave the regex work on one core; it is then
-    hash-partitioned on ``line_id`` over all cores, which is also the
-    partitioning the later de-duplication needs, so that step adds no shuffle.
-    """
-    shipped = spark.read.schema(SHIPPED_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if shipped.rdd.getNumPartitions() < cores:
-        shipped = shipped.repartition(cores, "line_id")
-    return shipped
+def read_shipped_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The shipped log table at ``path`` (Parquet), with its fixed schema."""
+    return spark.read.schema(SHIPPED_SCHEMA).parquet(path)
 
 
 def input_lines(shipped: DataFrame) -> DataFrame:
@@ -92,7 +82,7 @@ def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     Spark's text reader skips hidden files, reads gzip by extension and splits
     on LF, CRLF or CR. The result has ``folder``, ``file_name`` and ``line``.
     """
-    source = F.col("_metadata.file_path")
+    source = source_path()
     return spark.read.text(path).select(
         folder_of(source).alias("folder"),
         file_name_of(source).alias("file_name"),

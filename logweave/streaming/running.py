@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweave.functions.clock import bucket_start_ms, clock_text_ms, interval_label, time_of_day_ms
 from logweave.functions.patterns import matches_fully
-from logweave.functions.text import code_points, file_name_of, folder_of
+from logweave.functions.text import code_points, file_name_of, folder_of, source_path
 from logweave.operators.aggregate import packed_lengths, unpacked_line_length
 from logweave.operators.parse import parse_records
 from logweave.plans import tables
@@ -77,7 +77,7 @@ def stream_log_folder(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    source = F.col("_metadata.file_path")
+    source = source_path()
     return reader.text(path).select(
         folder_of(source).alias("folder"), file_name_of(source).alias("file_name"), F.col("value").alias("line")
     )

@@ -155,13 +155,50 @@ def test_records_load_is_idempotent_and_quarantines_the_rest(spark, scratch):
 def test_batched_load_resumes_after_a_stop(spark, scratch):
     path = os.path.join(scratch, "load")
     shipped = shipped_of(spark, HAND_LOG, day=2).unionByName(shipped_of(spark, HAND_LOG, day=3, first_id=100))
-    first = tables.load_log_records_in_batches(shipped, path, batch_days=1)
-    again = tables.load_log_records_in_batches(shipped, path, batch_days=1)
+    first = tables.load_log_records_in_batches(shipped, path, batch_days=1, run="first")
+    again = tables.load_log_records_in_batches(shipped, path, batch_days=1, run="first")
     assert len(first) == 2 and again == []
     ids = [r.line_id for r in tables.records_table(spark, path).collect()]
     assert len(ids) == len(set(ids)) == 18
 
 
+@pytest.mark.parametrize("batch_days", [None, 1])
+def test_later_loads_add_the_new_lines(spark, scratch, batch_days):
+    path = os.path.join(scratch, "load")
+    old = shipped_of(spark, HAND_LOG, day=2)
+    more = shipped_of(spark, HAND_LOG, day=2, first_id=100).unionByName(shipped_of(spark, HAND_LOG, day=3, first_id=200))
+    tables.load_log_records_in_batches(old, path, batch_days)
+    tables.load_log_records_in_batches(old.unionByName(more), path, batch_days)
+    ids = [r.line_id for r in tables.records_table(spark, path).collect()]
+    assert len(ids) == len(set(ids)) == 27
+
+
+def test_nothing_loaded_gives_no_rows(spark, scratch):
+    path = os.path.join(scratch, "load")
+    tables.load_log_records(shipped_of(spark, HAND_LOG).limit(0), path)
+    assert tables.records_table(spark, path).count() == 0
+    assert tables.quarantine_table(spark, path).count() == 0
+    assert tables.records_table(spark, path).columns == list(tables.RECORD_COLUMNS)
+
+
+def test_folder_names_come_back_as_they_are_on_disk(spark, scratch):
+    folder = os.path.join(scratch, "host a+ü%20")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "app 1.log"), "w") as out:
+        out.write("a line\n")
+    row = read_log_folder(spark, folder).first()
+    assert row.folder.endswith("/host a+ü%20") or row.folder == "host a+ü%20"
+    assert row.file_name == "app 1.log"
+
+
+def test_open_quotations_are_valid_patterns(spark):
+    from logweave.functions.patterns import matches_fully
+
+    rows = spark.createDataFrame([(".order",), ("xorder",)], "t string")
+    assert [r.t for r in rows.filter(matches_fully("t", r"\Q.order")).collect()] == [".order"]
+    assert [r.t for r in rows.filter(matches_fully("t", r"\Q.\Eorder")).collect()] == [".order"]
+
+
 def test_requests_equal_the_reports_run_directly(spark, scratch):
     shipped = shipped_of(spark, HAND_LOG + ["noon [t] ERROR a.B - bf2bf2bf2bf2bf2"], repeat=(2,))
     requests = spark.createDataFrame(
