@@ -6,13 +6,17 @@ space, case counts). Its five groups are taken under Java's greedy, leftmost
 rules, so when a message quotes another log header the last header wins and the
 message keeps trailing blanks.
 
-Parsing evaluates the layout once per line for the default layout: one
-``regexp_replace`` whose pattern is the layout or, failing that, the whole line,
-joins the five groups with newlines (no group can hold one) and empty groups
-mark a line that did not match, which is exact because every group of the
-default layout is non-empty. Other layouts are tested first and split after, two
-evaluations. The split is computed in a projection beneath a generator, so
-filters on the parsed fields are not pushed below it and never re-run the regex.
+Matched as one pattern, the default layout backtracks over every pair of headers
+and hyphens in a line, which takes minutes on a long line that quotes many. Greedy
+groups mean "the last place that works", so such a line is cut from its end instead:
+at the last spaced hyphen, then at the last level before it, then at the last
+bracket before that. Each cut is linear in the line's length and the fields are the
+same. This holds where ``.`` matches every character; a line with a carriage
+return or newline inside is matched as one pattern, and one with any other line
+terminator is never well-formed. Other layouts are tested first and split after.
+
+The cuts are computed in projections beneath a generator, so filters on the parsed
+fields are not pushed below it and never run them again.
 """
 
 from __future__ import annotations
@@ -25,23 +29,33 @@ from logweave.settings import LOG_PATTERN
 
 FIELDS = ("time_text", "thread", "level", "logger", "message")
 
-_JOIN = "$1\n$2\n$3\n$4\n$5"
+# The default layout in three cuts, from the end of the line to its start.
+MESSAGE_CUT = r"(.+)\s-\s+(.+)"
+LEVEL_CUT = r"(.+)\]\s+(WARN|ERROR|DEBUG|INFO)\s+(.+)"
+THREAD_CUT = r"(.+)\s\[(.+)"
 
+_NEVER = r"[\u0085\u2028\u2029]"
+_BREAK = r"[\r\n]"
 
-def _precheck(text: Column, log_pattern: str) -> Column | None:
-    if log_pattern == LOG_PATTERN:
-        # Every line of the default layout holds a blank, a hyphen and a blank; this
-        # linear test spares other lines the layout's costly backtracking.
-        return text.rlike(r"\s-\s")
-    return None
+
+def _groups(text: Column, pattern: str, count: int) -> Column:
+    """The groups of a full match as an array; the text alone when ``pattern`` does not match.
+
+    No group may span a line break (true of any group built from ``.``).
+    """
+    joined = "\n".join(f"${i + 1}" for i in range(count))
+    return F.split(F.regexp_replace(text, full(pattern), joined), "\n", count)
 
 
 def wellformed(line: Column | str = "line", log_pattern: str = LOG_PATTERN) -> Column:
     """True when ``log_pattern`` matches the whole line."""
     text = F.col(line) if isinstance(line, str) else line
     test = text.rlike(full(log_pattern))
-    pre = _precheck(text, log_pattern)
-    return test if pre is None else pre & test
+    if log_pattern != LOG_PATTERN:
+        return test
+    before_hyphen = F.regexp_extract(text, full(MESSAGE_CUT), 1)
+    before_level = F.regexp_extract(before_hyphen, full(LEVEL_CUT), 1)
+    return F.when(text.rlike(_NEVER), False).when(text.rlike(_BREAK), test).otherwise(before_level.rlike(full(THREAD_CUT)))
 
 
 def keep_wellformed(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
@@ -61,15 +75,16 @@ def with_fields(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
     span a line break (true of any group built from ``.``).
     """
     text = F.col("line")
+    whole = F.when(text.rlike(full(log_pattern)), _groups(text, log_pattern, len(FIELDS)))
     if log_pattern == LOG_PATTERN:
-        either = r"\A(?:" + log_pattern + r")\z|\A[\s\S]*\z"
-        raw = F.split(F.regexp_replace(text, either, _JOIN), "\n", len(FIELDS))
-        staged = lines.withColumn("_raw", F.when(_precheck(text, log_pattern), raw))
-        groups = F.when(F.col("_raw").getItem(2) != F.lit(""), F.col("_raw"))
-        staged = staged.withColumn("_groups", groups).drop("_raw")
+        staged = lines.withColumn("_tail", F.when(~text.rlike(_BREAK) & ~text.rlike(_NEVER), _groups(text, MESSAGE_CUT, 2)))
+        staged = staged.withColumn("_middle", F.when(F.size("_tail") == 2, _groups(F.get("_tail", F.lit(0)), LEVEL_CUT, 3)))
+        staged = staged.withColumn("_start", F.when(F.size("_middle") == 3, _groups(F.get("_middle", F.lit(0)), THREAD_CUT, 2)))
+        cut = F.concat("_start", F.slice("_middle", 2, 2), F.slice("_tail", 2, 1))
+        groups = F.when(F.size("_start") == 2, cut).when(text.rlike(_BREAK) & ~text.rlike(_NEVER), whole)
+        staged = staged.withColumn("_groups", groups).drop("_tail", "_middle", "_start")
     else:
-        raw = F.split(F.regexp_replace(text, full(log_pattern), _JOIN), "\n", len(FIELDS))
-        staged = lines.withColumn("_groups", F.when(text.rlike(full(log_pattern)), raw))
+        staged = lines.withColumn("_groups", whole)
     g = F.col("_groups")
     fields = F.struct(*[g.getItem(i).alias(name) for i, name in enumerate(FIELDS)])
     return staged.select("*", F.inline(F.array(fields))).drop("_groups")
