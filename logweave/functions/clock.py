@@ -53,13 +53,17 @@ def clock_text_ms(text: str) -> int:
     return ((h * 60 + mi) * 60 + s) * 1000 + f
 
 
-def bucket_start_ms(time_ms: Column | str, interval_seconds: int) -> Column:
+def _width_ms(interval_seconds: Column | int) -> Column:
+    return interval_seconds * 1000 if isinstance(interval_seconds, Column) else F.lit(int(interval_seconds) * 1000)
+
+
+def bucket_start_ms(time_ms: Column | str, interval_seconds: Column | int) -> Column:
     """Start of the fixed-width bucket holding ``time_ms``, folded into one day.
 
     Buckets are anchored at midnight of an unbounded clock and then folded, so
     the same clock time on different days, or hour 25 and hour 1, share a bucket.
     """
-    width_ms = F.lit(int(interval_seconds) * 1000)
+    width_ms = _width_ms(interval_seconds)
     t = _c(time_ms)
     return F.pmod(t - F.pmod(t, width_ms), F.lit(DAY_MS))
 
@@ -75,8 +79,8 @@ def clock_label(ms_of_day: Column | str) -> Column:
     )
 
 
-def interval_label(bucket_ms: Column | str, interval_seconds: int) -> Column:
+def interval_label(bucket_ms: Column | str, interval_seconds: Column | int) -> Column:
     """``HH:mm:ss-HH:mm:ss`` label of a bucket; the end wraps past midnight."""
     start = _c(bucket_ms)
-    end = F.pmod(start + F.lit(int(interval_seconds) * 1000), F.lit(DAY_MS))
+    end = F.pmod(start + _width_ms(interval_seconds), F.lit(DAY_MS))
     return F.concat_ws("-", clock_label(start), clock_label(end))

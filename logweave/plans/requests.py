@@ -4,20 +4,16 @@ Each request names a task (1 to 4), an optional host folder and optional
 parameters; NULL fields take the defaults. The requests table is a small control
 table; it is fetched to the driver (its size is checked) to plan the run.
 
-The work is shared across requests (in passes of at most ``PATTERNS_PER_PASS``
-distinct patterns and jobs of at most ``REQUESTS_PER_JOB`` requests, so neither
-a pass nor a plan grows with the number of requests):
-
-1. The lines are parsed and de-duplicated once into a narrow *facts* table,
-   clustered by folder: record counts per level, time of day and one boolean
-   per distinct message pattern of the requests, with the packed task-4
-   maximum. Each pattern's regex runs once per record however many requests
-   use it, and no message text is kept.
-2. Every request is one branch of a single union over the facts table; a host
-   request skips the files and row groups of other folders. Each branch aggregates to at most
-   one row per level or bucket.
-3. The union is evaluated once; every successful report is then written in one
-   job, each request to its own folder ``request_id=<id>`` in report order.
+The work is shared, so neither the scans nor the plan grow with the number of requests:
+
+1. The lines are parsed and de-duplicated once into a small *facts* table: record counts
+   per folder, level, second of the day and set of matching patterns, with the packed
+   task-4 maximum. Only seconds in which a requested range begins or ends keep their
+   milliseconds. Every pattern's regex runs once per record, and no message text is kept.
+2. The facts are summed per folder and over all folders, then joined with the requests:
+   once for the tasks that match messages, once for those that do not.
+3. The reports are evaluated once and written in one job, each to its own folder
+   ``request_id=<id>`` in report order.
 
 Failures stay with their request. An unknown task number, an invalid bucket
 width, an unreadable range or an invalid pattern is logged and the request is
@@ -31,6 +27,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,11 +52,6 @@ from logweave.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Distinct message patterns evaluated in one pass over the lines.
-PATTERNS_PER_PASS = 32
-# Request branches planned into one job.
-REQUESTS_PER_JOB = 100
-
 RESULT_COLUMNS = ("request_id", "position", "report_key", "report_value", "report_line")
 RESULT_SCHEMA = "request_id long, position long, report_key string, report_value long, report_line string"
 
@@ -114,13 +106,15 @@ def validate(req: Request) -> str | None:
 
 
 def invalid_patterns(spark: SparkSession, patterns: list[str]) -> dict[str, str]:
-    """Patterns Java cannot compile, with the error, each tried on one literal row."""
+    """Patterns that are no Java regex, with the error. Any other failure is raised."""
     bad = {}
     for p in patterns:
         try:
-            spark.range(1).select(F.lit("").rlike(full(p))).collect()
-        except Exception as err:  # the pattern does not compile; its requests are skipped
-            bad[p] = str(err).splitlines()[0]
+            spark.sql("values ('')").select(F.col("col1").rlike(full(p))).collect()  # evaluated while planning, without a job
+        except PySparkException as error:
+            if error.getCondition() != "INVALID_PARAMETER_VALUE.PATTERN":
+                raise
+            bad[p] = str(error).splitlines()[0]
     return bad
 
 
@@ -128,89 +122,103 @@ def _uses_pattern(req: Request) -> bool:
     return req.task_no in (1, 2)
 
 
-def build_facts(shipped: DataFrame, patterns: list[str], path: str, log_pattern: str = LOG_PATTERN) -> DataFrame:
-    """Write the per-record facts all requests read, aggregated and clustered by folder.
+def build_facts(
+    shipped: DataFrame, patterns: list[str], edges_ms: list[int], path: str, log_pattern: str = LOG_PATTERN
+) -> DataFrame:
+    """Write the counts all requests read.
 
-    Records are de-duplicated on narrow columns, then counted per folder, level,
-    time of day and pattern flags (``n``, with the packed task-4 maximum
-    ``packed``). Every report is a sum or maximum over these rows, and many
-    records share a millisecond, so requests read far fewer rows than records.
+    Records are de-duplicated on narrow columns, then counted (``n``) per folder,
+    level, ``slot_ms`` and ``matched``, the numbers of the patterns their message
+    matches; ``packed`` is the task-4 maximum. ``slot_ms`` is the time of day cut to
+    its second, but whole in the seconds that hold one of ``edges_ms``.
     """
     records = records_of(input_lines(shipped), log_pattern)
-    flag_names = [f"m{i}" for i in range(len(patterns))]
-    flags = [matches_fully("message", p).alias(name) for p, name in zip(patterns, flag_names)]
-    narrow = records.select("line_id", "folder", "level", "time_ms", packed_lengths().alias("packed"), *flags)
-    histogram = (
+    second = F.floor(F.col("time_ms") / 1000)
+    on_edge = second.isin(sorted({ms // 1000 for ms in edges_ms}))
+    slot = F.when(on_edge, F.col("time_ms")).otherwise(second * 1000).alias("slot_ms")
+    numbers = [F.when(matches_fully("message", p), F.lit(i)) for i, p in enumerate(patterns)]
+    matched = F.array_compact(F.array(*numbers)) if numbers else F.array().cast("array<int>")
+    narrow = records.select("line_id", "folder", "level", slot, packed_lengths().alias("packed"), matched.alias("matched"))
+    facts = (
         one_row_per_line(narrow)
-        .groupBy("folder", "level", "time_ms", *flag_names)
+        .groupBy("folder", "level", "slot_ms", "matched")
         .agg(F.count(F.lit(1)).alias("n"), F.max("packed").alias("packed"))
     )
-    # Range-partitioned and sorted on folder: a host request skips other folders' files and
-    # row groups by their statistics, and a folder holding many rows spans several files.
-    files = max(1, shipped.sparkSession.sparkContext.defaultParallelism)
-    order = ["folder", "level", "time_ms"]
-    histogram.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
-    return shipped.sparkSession.read.parquet(path)
+    facts.write.mode("errorifexists").parquet(path)
+    return shipped.sparkSession.read.schema(facts.schema).parquet(path)
+
+
+REQUEST_SCHEMA = (
+    "request_id long, task_no int, every boolean, scope string, pattern_no int, wanted_level string, "
+    "start_ms long, end_ms long, width long, sep string, fail_mode boolean"
+)
+
 
+def _request_table(spark: SparkSession, requests: list[Request], patterns: list[str]) -> DataFrame:
+    """Requests as rows to join with the facts; ``every`` marks those for all folders."""
+    number = {p: i for i, p in enumerate(patterns)}
+    rows = []
+    for r in requests:
+        times = (clock_text_ms(r.start), clock_text_ms(r.end)) if r.task_no == 1 else (None, None)
+        pattern_no = number[r.message_pattern] if _uses_pattern(r) else None
+        width = r.interval_seconds if r.task_no == 2 else None
+        rows.append((r.request_id, r.task_no, r.host is None, r.host or "", pattern_no, r.level, *times, width, r.sep, r.on_bad_time == "fail"))
+    return spark.createDataFrame(rows, REQUEST_SCHEMA)
 
-def branch(req: Request, facts: DataFrame, pattern_col: dict[str, str]) -> DataFrame:
-    """One request's aggregated rows over the facts, before numbering.
+
+def answers(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request's aggregated rows over the facts, before numbering.
 
     Columns: the request, its report key and value, whether the row is a report
     line, how many selected records had an unreadable time, and sort keys that
     order every task's report (``rank`` ascending, then ``key_up`` ascending,
     then ``key_down`` descending).
     """
-    rows = facts if req.host is None else facts.filter(F.col("folder") == F.lit(req.host))
-    t = F.col("time_ms")
+    one = F.struct(F.lit(False).alias("every"), F.col("folder").alias("scope"))
+    whole = F.struct(F.lit(True).alias("every"), F.lit("").alias("scope"))
+
+    def scoped(table: DataFrame) -> DataFrame:
+        return table.withColumn("s", F.explode(F.array(one, whole))).select("s.*", *[c for c in table.columns if c != "folder"])
+
     zero = F.lit(0).cast("long")
-    if req.task_no == 1:
-        start_ms, end_ms = clock_text_ms(req.start), clock_text_ms(req.end)
-        agg = (
-            rows.filter(F.col(pattern_col[req.message_pattern]))
-            .groupBy(F.col("level").alias("key"))
-            .agg(
-                F.sum(F.when(t.between(F.lit(start_ms), F.lit(end_ms)), F.col("n")).otherwise(zero)).alias("value"),
-                F.sum(F.when(t.isNull(), F.col("n")).otherwise(zero)).alias("unreadable"),
-            )
-        )
-        is_line, rank, up, down = F.col("value") > 0, zero, F.col("key"), F.lit(None).cast("string")
-    elif req.task_no == 2:
-        width = check_interval_seconds(req.interval_seconds)
-        per_bucket = (
-            rows.filter(F.col("level") == F.lit(req.level))
-            .filter(F.col(pattern_col[req.message_pattern]))
-            .groupBy(bucket_start_ms(t, width).alias("bucket_ms"))
-            .agg(F.sum("n").alias("value"))
-        )
-        bucket = F.col("bucket_ms")
-        agg = per_bucket.select(
-            interval_label(bucket, width).alias("key"),
-            "value",
-            F.when(bucket.isNull(), F.col("value")).otherwise(zero).alias("unreadable"),
-            bucket.isNotNull().alias("is_line"),
-        )
-        is_line, rank, up, down = F.col("is_line"), -F.col("value"), F.lit(None).cast("string"), F.col("key")
-    elif req.task_no == 3:
-        agg = rows.groupBy(F.col("level").alias("key")).agg(F.sum("n").alias("value"))
-        agg = agg.withColumn("unreadable", zero)
-        is_line, rank, up, down = F.lit(True), zero, F.col("key"), F.lit(None).cast("string")
-    else:
-        agg = rows.groupBy(F.col("level").alias("key")).agg(F.max("packed").alias("packed"))
-        agg = agg.select("key", unpacked_line_length().alias("value"), zero.alias("unreadable"))
-        is_line, rank, up, down = F.lit(True), zero, F.col("key"), F.lit(None).cast("string")
-    return agg.select(
-        F.lit(req.request_id).cast("long").alias("request_id"),
-        F.lit(req.on_bad_time == "fail").alias("fail_mode"),
-        F.lit(check_sep(req.sep)).alias("sep"),
-        F.col("key").cast("string").alias("report_key"),
-        F.col("value").cast("long").alias("report_value"),
-        is_line.alias("is_line"),
-        F.col("unreadable").cast("long").alias("unreadable"),
-        rank.cast("long").alias("rank"),
-        up.alias("key_up"),
-        down.alias("key_down"),
+    none = F.lit(None).cast("string")
+    request = ["request_id", "sep", "fail_mode"]
+
+    by_level = scoped(facts.groupBy("folder", "level").agg(F.sum("n").alias("n"), F.max("packed").alias("packed")))
+    by_level = by_level.groupBy("every", "scope", "level").agg(F.sum("n").alias("n"), F.max("packed").alias("packed"))
+    plain = by_level.join(requests.filter("task_no in (3, 4)"), ["every", "scope"]).select(
+        *request,
+        F.col("level").alias("report_key"),
+        F.when(F.col("task_no") == 3, F.col("n")).otherwise(unpacked_line_length()).alias("report_value"),
+        F.lit(True).alias("is_line"),
+        zero.alias("unreadable"),
+        zero.alias("rank"),
+        F.col("level").alias("key_up"),
+        none.alias("key_down"),
+    )
+
+    matching = facts.select("folder", "level", "slot_ms", F.explode("matched").alias("pattern_no"), "n")
+    matching = scoped(matching).groupBy("every", "scope", "pattern_no", "level", "slot_ms").agg(F.sum("n").alias("n"))
+    slot, ranged = F.col("slot_ms"), F.col("task_no") == 1
+    selected = F.when(ranged, slot.isNull() | slot.between(F.col("start_ms"), F.col("end_ms"))).otherwise(F.col("level") == F.col("wanted_level"))
+    counted = (
+        matching.join(requests.filter("task_no in (1, 2)"), ["every", "scope", "pattern_no"])
+        .filter(selected)
+        .groupBy(*request, "task_no", "width", F.when(ranged, F.col("level")).alias("of_level"), F.when(~ranged, bucket_start_ms(slot, F.col("width"))).alias("bucket_ms"))
+        .agg(F.sum(F.when(slot.isNotNull(), F.col("n")).otherwise(zero)).alias("value"), F.sum(F.when(slot.isNull(), F.col("n")).otherwise(zero)).alias("unreadable"))
+    )
+    label = F.when(F.col("bucket_ms").isNotNull(), interval_label("bucket_ms", F.col("width")))
+    timed = counted.select(
+        *request,
+        F.when(ranged, F.col("of_level")).otherwise(label).alias("report_key"),
+        F.col("value").alias("report_value"),
+        (F.col("value") > 0).alias("is_line"),
+        "unreadable",
+        F.when(ranged, zero).otherwise(-F.col("value")).alias("rank"),
+        F.col("of_level").alias("key_up"),
+        F.when(~ranged, label).alias("key_down"),
     )
+    return plain.unionByName(timed)
 
 
 def number_lines(branches: DataFrame) -> DataFrame:
@@ -291,30 +299,9 @@ def run_requests(
     patterns = [p for p in patterns if p not in bad_patterns]
     ok = spark.createDataFrame([], RESULT_SCHEMA)
     if runnable:
-        # Each pass over the lines evaluates a bounded number of patterns; requests
-        # without a pattern ride along with the first pass.
-        passes = [patterns[i : i + PATTERNS_PER_PASS] for i in range(0, len(patterns), PATTERNS_PER_PASS)] or [[]]
-        pass_of = {p: k for k, chunk in enumerate(passes) for p in chunk}
-
-        def pass_for(req: Request) -> int:
-            return pass_of[req.message_pattern] if _uses_pattern(req) else 0
-
-        parts = []
-        for k, chunk in enumerate(passes):
-            mine = [r for r in runnable if pass_for(r) == k]
-            if not mine:
-                continue
-            facts = build_facts(shipped, chunk, f"{output_root}/_facts-{k}", log_pattern)
-            pattern_col = {p: f"m{i}" for i, p in enumerate(chunk)}
-            for start in range(0, len(mine), REQUESTS_PER_JOB):
-                union = None
-                for req in mine[start : start + REQUESTS_PER_JOB]:
-                    part = branch(req, facts, pattern_col)
-                    union = part if union is None else union.unionByName(part)
-                parts.append(materialize(number_lines(union)))
-        done = parts[0]
-        for part in parts[1:]:
-            done = done.unionByName(part)
+        edges = [ms for r in runnable if r.task_no == 1 for ms in (clock_text_ms(r.start), clock_text_ms(r.end))]
+        facts = build_facts(shipped, patterns, edges, f"{output_root}/_facts", log_pattern)
+        done = materialize(number_lines(answers(facts, _request_table(spark, runnable, patterns))))
         # At most one row per request, so the per-request summary is fetched to log and report it.
         summary = {
             r.request_id: (r.failed, r.lines)

@@ -314,24 +314,30 @@ def test_numbered_reports_go_to_their_own_folders_in_order(spark, scratch):
         assert read_report(os.path.join(out, f"task_no={t}")) == [f"k{p:03d},{p * t}" for p in range(1, 41)]
 
 
-def test_requests_split_over_passes_and_jobs_give_the_same_lines(spark, scratch, monkeypatch):
-    from logweave.plans import requests as runner
+def test_many_requests_and_patterns_share_one_parse(spark, scratch):
+    from logweave.plans.requests import run_requests
 
     shipped = shipped_of(spark, HAND_LOG, repeat=(2,))
-    rows = [
-        (i, 1 + i % 4, None, "10:00:00.000", "10:01:00.000", 60, None, pattern, None, "drop")
-        for i, pattern in enumerate(["(.*)(bf2){5}(.*)", ".*", "(.*)(K7m){5}(.*)", None, ".*a.*", "(.*)x(.*)"] * 2)
-    ]
+    rows = [(i, 1 + i % 4, None, "10:00:00.000", "10:01:00.000", 60, None, f"(.*)(bf2){{5}}(.*)|none{i}", None, "drop") for i in range(200)]
+    rows.append((900, 1, None, None, None, None, None, r"\Qorder", None, "drop"))
     requests = spark.createDataFrame(
         rows,
         "request_id long, task_no int, host string, range_start string, range_end string, interval_seconds int, "
         "level string, message_pattern string, sep string, on_bad_time string",
     )
-    whole = sorted(runner.run_requests(requests, shipped, os.path.join(scratch, "a")).reports.collect())
-    monkeypatch.setattr(runner, "PATTERNS_PER_PASS", 2)
-    monkeypatch.setattr(runner, "REQUESTS_PER_JOB", 3)
-    split = sorted(runner.run_requests(requests, shipped, os.path.join(scratch, "b")).reports.collect())
-    assert whole == split and len(whole) > 10
+    run = run_requests(requests, shipped, os.path.join(scratch, "run"))
+    lines = {}
+    for r in run.reports.collect():
+        lines.setdefault(r.request_id, []).append((r.position, r.report_line))
+    first = [sorted(lines.get(i, [])) for i in range(4)]
+    assert all(first) and all(sorted(lines.get(i, [])) == first[i % 4] for i in range(200))
+    assert run.outcomes.filter("request_id = 900 and outcome = 'empty'").count() == 1
+
+
+def test_only_pattern_errors_reject_a_request(spark):
+    from logweave.plans.requests import invalid_patterns
+
+    assert set(invalid_patterns(spark, ["(a", "a{2", "ok", r"\Qorder"])) == {"(a", "a{2"}
 
 
 def test_staged_ranking_with_another_separator_and_several_files(spark, scratch):
