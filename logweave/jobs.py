@@ -17,7 +17,7 @@ from logweave.operators.aggregate import interval_order
 from logweave.operators.derive import with_interval, with_lengths, with_offset, with_time
 from logweave.operators.filters import filter_level, filter_message, filter_time_range
 from logweave.operators.parse import FIELDS, keep_wellformed, parse_records
-from logweave.plans import analysis, reports, staged, tables
+from logweave.plans import analysis, history, reports, staged, tables
 from logweave.plans.requests import run_requests
 from logweave.settings import MESSAGE_PATTERN
 from logweave.sources.interval_counts import distinct_counts, parse_count_lines, stored_count_lines
@@ -318,3 +318,26 @@ def level_counts_from_records(spark: SparkSession, tables_dir: str) -> DataFrame
     path = f"{fresh_folder(spark, 'records-for-reports')}/load"
     tables.load_log_records(shipped(spark, tables_dir), path)
     return reports.level_counts_of_records(tables.records_table(spark, path), unique_lines=True)
+
+
+# --- written times and whole entries ---------------------------------------------
+
+
+def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder, how many lines arrived more than an hour after they were written."""
+    return history.late_line_report(lines_of(spark, tables_dir))
+
+
+def longest_silence_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder, the longest time without any record, to find hosts that stopped logging."""
+    return history.longest_silence_per_folder(lines_of(spark, tables_dir))
+
+
+def message_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per level and kind of message, numbers and ids aside, to see what fills the logs."""
+    return history.message_signatures(lines_of(spark, tables_dir))
+
+
+def stack_trace_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with their stack traces and other continuation lines."""
+    return history.stack_trace_assembly(lines_of(spark, tables_dir))

@@ -366,3 +366,64 @@ WHERE p.message_count >= 3 AND p.message_count >= 3.0 * m.folder_median"""
 )
 
 LEVEL_COUNTS_FROM_RECORDS_SQL = LEVEL_COUNTS_SQL
+
+_FILE_DATE = """TRY_CAST(list_filter(string_split(file_name, '.'),
+  lambda x: regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(x AS DATE) IS NOT NULL)[1] AS DATE)"""
+
+# Records with the date in their file's name and, where there is one, the time they were written.
+_DATED = f"""
+, dated AS (
+  SELECT t.*, {_FILE_DATE} AS file_date, CAST({_FILE_DATE} AS TIMESTAMP) + to_milliseconds(time_ms) AS written
+  FROM timed t JOIN (SELECT line_id, file_name FROM input) USING (line_id)
+)
+"""
+
+LATE_LINE_REPORT_SQL = (
+    _BASE
+    + _DATED
+    + """SELECT folder, COUNT(written) AS timed_lines,
+       COUNT(*) FILTER (WHERE input.ingest_ts > written + INTERVAL 1 HOUR) AS late_lines
+FROM input LEFT JOIN (SELECT line_id, written FROM dated) USING (line_id) GROUP BY folder"""
+)
+
+LONGEST_SILENCE_PER_FOLDER_SQL = (
+    _BASE
+    + _DATED
+    + """, gaps AS (
+  SELECT folder, written, LEAD(written) OVER (PARTITION BY folder ORDER BY written) AS next_written
+  FROM dated WHERE file_date IS NOT NULL AND time_ms < 86400000
+), sized AS (
+  SELECT *, date_diff('millisecond', written, next_written) AS silence_ms,
+         ROW_NUMBER() OVER (PARTITION BY folder ORDER BY next_written - written DESC NULLS LAST, written) AS place,
+         MIN(written) OVER (PARTITION BY folder) AS first_time, MAX(written) OVER (PARTITION BY folder) AS last_time
+  FROM gaps
+)
+SELECT folder, first_time, last_time, CASE WHEN silence_ms IS NOT NULL THEN written END AS silence_start, silence_ms
+FROM sized WHERE place = 1"""
+)
+
+MESSAGE_SIGNATURES_SQL = (
+    _BASE
+    + _DATED
+    + """SELECT level, regexp_replace(regexp_replace(message, '[A-Za-z]*[0-9][A-Za-z0-9]*', '#', 'g'), '[ \\t\\n\\x0B\\f\\r]+$', '') AS signature,
+       COUNT(*) AS record_count, COUNT(DISTINCT folder) AS folder_count,
+       MIN(file_date) AS first_date, MAX(file_date) AS last_date
+FROM dated GROUP BY 1, 2"""
+)
+
+STACK_TRACE_ASSEMBLY_SQL = (
+    _BASE
+    + f""", marked AS (
+  SELECT *, regexp_full_match(line, '{LOG_RE2}') AS is_record,
+         is_record OR regexp_matches(line, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} )?[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AS opens
+  FROM input WHERE NOT regexp_full_match(line, '{_WS}*')
+), numbered AS (
+  SELECT *, SUM(CAST(opens AS INT)) OVER (PARTITION BY folder, file_name ORDER BY byte_offset, line_id) AS entry
+  FROM marked
+)
+SELECT r.line_id, r.folder, r.level, r.message, COUNT(*) AS continuation_count,
+       string_agg(c.line, chr(10) ORDER BY c.byte_offset, c.line_id) AS continuation
+FROM numbered o JOIN records r USING (line_id)
+JOIN numbered c ON c.folder = o.folder AND c.file_name = o.file_name AND c.entry = o.entry AND NOT c.opens
+WHERE o.is_record GROUP BY ALL"""
+)
