@@ -173,6 +173,18 @@ def test_later_loads_add_the_new_lines(spark, scratch, batch_days):
     assert len(ids) == len(set(ids)) == 27
 
 
+def test_loaded_files_follow_the_data_and_merges_read_their_own_time(spark, scratch, capsys):
+    path = os.path.join(scratch, "load")
+    shipped = shipped_of(spark, HAND_LOG * 20, day=2).unionByName(shipped_of(spark, HAND_LOG * 20, day=3, first_id=9000))
+    tables.load_log_records(shipped.repartition(40), path)
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 6  # two days, two kinds, and a range may end inside a day
+    tables.known_lines(spark.read.parquet(path), tables.batch_bounds(shipped)).explain("formatted")
+    plan = capsys.readouterr().out
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(ingest_second" in pushed
+
+
 def test_nothing_loaded_gives_no_rows(spark, scratch):
     path = os.path.join(scratch, "load")
     tables.load_log_records(shipped_of(spark, HAND_LOG).limit(0), path)
