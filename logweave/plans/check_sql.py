@@ -427,3 +427,18 @@ FROM numbered o JOIN records r USING (line_id)
 JOIN numbered c ON c.folder = o.folder AND c.file_name = o.file_name AND c.entry = o.entry AND NOT c.opens
 WHERE o.is_record GROUP BY ALL"""
 )
+
+# The records of the log files that hold each file_path's lines, one newline after each; no line may hold a line end itself.
+LOG_FOLDER_LOAD_SQL = f"""
+WITH stored AS (
+  SELECT DISTINCT line_id, file_path, byte_offset, line FROM log_lines
+), placed AS (
+  SELECT regexp_extract(file_path, '^([\\s\\S]*)/', 1) AS folder, regexp_extract(file_path, '[^/]*$', 0) AS file_name,
+         CAST(SUM(strlen(line) + 1) OVER (PARTITION BY file_path ORDER BY byte_offset, line_id) - strlen(line) - 1 AS BIGINT) AS byte_offset,
+         regexp_extract(regexp_replace(line, '\\r\\z', ''), '^{LOG_RE2}$', [{", ".join(f"'{c}'" for c in ("time_text", "thread", "level", "logger", "message"))}]) AS f
+  FROM stored
+)
+SELECT folder, file_name, byte_offset, f.time_text AS time_text, {_time_ms('f.time_text')} AS time_ms,
+       f.thread AS thread, f.level AS level, f.logger AS logger, f.message AS message
+FROM placed WHERE f.level <> '' AND NOT regexp_matches(file_name, '^[_.]')
+"""

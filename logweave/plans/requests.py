@@ -31,10 +31,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.clock import bucket_start_ms, clock_text_ms, interval_label
+from logweave.functions.clock import bucket_start_ms, clock_text_ms, interval_label, time_of_day_ms
 from logweave.functions.patterns import full, matches_fully
+from logweave.functions.text import code_points
 from logweave.operators.aggregate import packed_lengths, unpacked_line_length
-from logweave.plans.tables import records_of
+from logweave.operators.parse import parse_records
 from logweave.settings import (
     DEFAULT_END,
     DEFAULT_INTERVAL_SECONDS,
@@ -132,13 +133,17 @@ def build_facts(
     matches; ``packed`` is the task-4 maximum. ``slot_ms`` is the time of day cut to
     its second, but whole in the seconds that hold one of ``edges_ms``.
     """
-    records = records_of(input_lines(shipped), log_pattern)
+    lines = shipped if "folder" in shipped.columns else input_lines(shipped)
+    records = parse_records(lines, log_pattern).withColumns(
+        {"time_ms": time_of_day_ms("time_text"), "line_length": code_points("line"), "message_length": code_points("message")}
+    )
+    ids = ["line_id"] if "line_id" in records.columns else []
     second = F.floor(F.col("time_ms") / 1000)
     on_edge = second.isin(sorted({ms // 1000 for ms in edges_ms}))
     slot = F.when(on_edge, F.col("time_ms")).otherwise(second * 1000).alias("slot_ms")
     numbers = [F.when(matches_fully("message", p), F.lit(i)) for i, p in enumerate(patterns)]
     matched = F.array_compact(F.array(*numbers)) if numbers else F.array().cast("array<int>")
-    narrow = records.select("line_id", "folder", "level", slot, packed_lengths().alias("packed"), matched.alias("matched"))
+    narrow = records.select(*ids, "folder", "level", slot, packed_lengths().alias("packed"), matched.alias("matched"))
     facts = (
         one_row_per_line(narrow)
         .groupBy("folder", "level", "slot_ms", "matched")
@@ -274,6 +279,8 @@ def run_requests(
 ) -> RequestRun:
     """Run every request; return the successful reports' lines and each request's outcome.
 
+    ``shipped`` is the shipped log table, or lines of plain log files with their ``folder``.
+
     Outcomes are ``ok`` (report written), ``empty`` (ran, selected nothing),
     ``failed`` (unreadable time under ``on_bad_time="fail"``) or ``rejected``
     (never ran), with the reason in ``detail``.
