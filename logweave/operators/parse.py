@@ -29,10 +29,12 @@ from logweave.settings import LOG_PATTERN
 
 FIELDS = ("time_text", "thread", "level", "logger", "message")
 
-# The default layout in three cuts, from the end of the line to its start.
-MESSAGE_CUT = r"(.+)\s-\s+(.+)"
-LEVEL_CUT = r"(.+)\]\s+(WARN|ERROR|DEBUG|INFO)\s+(.+)"
-THREAD_CUT = r"(.+)\s\[(.+)"
+# The default layout in three cuts, from the end of the line to its start. Their blanks
+# are white space without line ends, so no cut matches a line that has one.
+_BLANK = r"[ \t\x0B\f]"
+MESSAGE_CUT = rf"(.+){_BLANK}-{_BLANK}+(.+)"
+LEVEL_CUT = rf"(.+)\]{_BLANK}+(WARN|ERROR|DEBUG|INFO){_BLANK}+(.+)"
+THREAD_CUT = rf"(.+){_BLANK}\[(.+)"
 
 _NEVER = r"[\u0085\u2028\u2029]"
 _BREAK = r"[\r\n]"
@@ -47,6 +49,11 @@ def _groups(text: Column, pattern: str, count: int) -> Column:
     return F.split(F.regexp_replace(text, full(pattern), joined), "\n", count)
 
 
+def _broken(text: Column) -> Column:
+    """True for a line that has line ends inside and may still be well-formed."""
+    return text.rlike(_BREAK) & ~text.rlike(_NEVER)
+
+
 def wellformed(line: Column | str = "line", log_pattern: str = LOG_PATTERN) -> Column:
     """True when ``log_pattern`` matches the whole line."""
     text = F.col(line) if isinstance(line, str) else line
@@ -55,7 +62,7 @@ def wellformed(line: Column | str = "line", log_pattern: str = LOG_PATTERN) -> C
         return test
     before_hyphen = F.regexp_extract(text, full(MESSAGE_CUT), 1)
     before_level = F.regexp_extract(before_hyphen, full(LEVEL_CUT), 1)
-    return F.when(text.rlike(_NEVER), False).when(text.rlike(_BREAK), test).otherwise(before_level.rlike(full(THREAD_CUT)))
+    return before_level.rlike(full(THREAD_CUT)) | (_broken(text) & test)
 
 
 def keep_wellformed(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
@@ -77,11 +84,11 @@ def with_fields(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
     text = F.col("line")
     whole = F.when(text.rlike(full(log_pattern)), _groups(text, log_pattern, len(FIELDS)))
     if log_pattern == LOG_PATTERN:
-        staged = lines.withColumn("_tail", F.when(~text.rlike(_BREAK) & ~text.rlike(_NEVER), _groups(text, MESSAGE_CUT, 2)))
-        staged = staged.withColumn("_middle", F.when(F.size("_tail") == 2, _groups(F.get("_tail", F.lit(0)), LEVEL_CUT, 3)))
+        staged = lines.withColumn("_tail", _groups(text, MESSAGE_CUT, 2))
+        staged = staged.withColumn("_middle", F.when((F.size("_tail") == 2) & ~text.contains("\n"), _groups(F.get("_tail", F.lit(0)), LEVEL_CUT, 3)))
         staged = staged.withColumn("_start", F.when(F.size("_middle") == 3, _groups(F.get("_middle", F.lit(0)), THREAD_CUT, 2)))
         cut = F.concat("_start", F.slice("_middle", 2, 2), F.slice("_tail", 2, 1))
-        groups = F.when(F.size("_start") == 2, cut).when(text.rlike(_BREAK) & ~text.rlike(_NEVER), whole)
+        groups = F.when(F.size("_start") == 2, cut).when(_broken(text), whole)
         staged = staged.withColumn("_groups", groups).drop("_tail", "_middle", "_start")
     else:
         staged = lines.withColumn("_groups", whole)
