@@ -9,13 +9,19 @@ that share. Words that leave too few bits missing are hidden as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.storage import stored
 
 NEAR = 100
 """Characters on either side of a protected value in which words may give it away."""
+PIECE = 256
+"""Matches placed at a time."""
+BLOCK = 4096
+"""Characters per block of a text; finding a place in a long string takes time that grows with the place."""
 OTHER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -39,17 +45,38 @@ def _valid(kind: str, match: Column) -> Column:
     }[kind]
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, also where lambdas inside refer to it again and again."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _located(text: Column, pattern: str, matches: Column) -> Column:
-    """``start``, ``end`` and ``value`` of every match, from the lengths of the text between them."""
+    """``start``, ``end`` and ``value`` of every match, from the lengths of the text between them.
+
+    Lengths are summed in short pieces first, so that time grows with the number of matches, not its square.
+    """
     between = F.split(text, pattern)
     zipped = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("value")))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    kind = "struct<start:int,end:int,value:string>"
+    empty = F.array().cast(f"array<{kind}>")
+
+    def placed(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     def add(done, x):
         start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + x.gap
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(x.value)).alias("end"), x.value.alias("value"))))
+        return F.concat(done, F.array(placed(start, start + F.length(x.value), x.value)))
 
-    return F.when(F.size(matches) > 0, F.aggregate(zipped, empty, add)).otherwise(empty)
+    def join(done, piece):
+        moved = F.transform(piece, lambda x: placed(x.start + done["end"], x.end + done["end"], x.value))
+        return F.struct((done["end"] + F.element_at(piece, -1)["end"]).alias("end"), F.concat(done["pieces"], F.array(moved)).alias("pieces"))
+
+    def whole(every):
+        pieces = F.transform(F.sequence(F.lit(1), F.size(every), F.lit(PIECE)), lambda i: F.aggregate(F.slice(every, i, PIECE), empty, add))
+        begin = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<array<{kind}>>").alias("pieces"))
+        return F.aggregate(pieces, begin, join, lambda done: F.flatten(done["pieces"]))
+
+    return F.when(F.size(matches) > 0, _once(zipped, whole)).otherwise(empty)
 
 
 def _with_base_spans(documents: DataFrame) -> DataFrame:
@@ -66,6 +93,19 @@ def _with_base_spans(documents: DataFrame) -> DataFrame:
     return found.withColumn("base", F.array_sort(every)).drop(*[f"_{kind}" for kind in PATTERNS])
 
 
+def _outside(words: DataFrame, found: DataFrame) -> DataFrame:
+    """The distinct words that no protected value of their document overlaps."""
+    values = found.select("doc_id", "_text_hash", F.explode("base").alias("b"))
+    values = values.select("doc_id", "_text_hash", F.lit(None).alias("value"), "b.start", "b.end", F.lit(None).alias("word"))
+    document = Window.partitionBy("doc_id", "_text_hash")
+    is_value = F.col("word").isNull()
+    reach = F.max(F.when(is_value, F.col("end"))).over(document.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    following = F.min(F.when(is_value, F.col("start"))).over(document.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = words.union(values).withColumns({"reach": reach, "following": following})
+    free = (F.coalesce("reach", F.lit(0)) <= F.col("start")) & (F.col("following").isNull() | (F.col("following") >= F.col("end")))
+    return placed.filter(~is_value & free).drop("reach", "following").distinct()
+
+
 def _revealing_words(found: DataFrame, documents: DataFrame, max_bits: float, min_texts: int) -> DataFrame:
     """``doc_id``, ``_text_hash`` and ``words``: spans of the words that give away a value next to them."""
     near = found.select("doc_id", "_text_hash", F.explode("contexts").alias("c")).select("doc_id", "_text_hash", "c.*")
@@ -75,10 +115,9 @@ def _revealing_words(found: DataFrame, documents: DataFrame, max_bits: float, mi
     whole = ((F.col("word.start") > 0) | (F.col("from") == 0)) & ((F.col("word.end") < F.length("window")) | F.col("to_end"))
     start = F.col("from") + F.col("word.start")
     words = words.filter(whole).select(
-        "doc_id", "_text_hash", "value", "base", start.alias("start"), (F.col("from") + F.col("word.end")).alias("end"), F.xxhash64(F.lower("word.value")).alias("word")
+        "doc_id", "_text_hash", "value", start.alias("start"), (F.col("from") + F.col("word.end")).alias("end"), F.xxhash64(F.lower("word.value")).alias("word")
     )
-    words = words.filter(~F.exists("base", lambda b: (b.start < F.col("end")) & (b.end > F.col("start")))).drop("base").distinct()
-    words = stored(words, "words-near-personal-data")
+    words = stored(_outside(words, found), "words-near-personal-data")
     pairs = words.groupBy("value", "word").agg(F.count("start").alias("together"), F.approx_count_distinct("_text_hash", 0.02).alias("texts"))
     pairs = pairs.filter(F.col("texts") >= min_texts)
     said = documents.select(F.explode(F.split(F.lower("text"), OTHER)).alias("word")).groupBy(F.xxhash64("word").alias("word")).agg(F.count("word").alias("said"))
@@ -99,14 +138,20 @@ def find_personal_data(documents: DataFrame, max_bits: float = 1.0, min_texts: i
     same spans.
     """
     marked = _with_base_spans(documents.select("doc_id", "text", F.xxhash64("text").alias("_text_hash")))
-    size = F.length("text")
+    text = F.struct(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"), F.length("text").alias("size"))
+
+    def contexts(text):
+        def context(x):
+            first = F.greatest(x.start - NEAR, F.lit(0))
+            block = F.floor(first / BLOCK).cast("int")
+            held = F.array_join(F.slice(text["blocks"], block + 1, F.floor((x.end + NEAR) / BLOCK).cast("int") - block + 1), "")
+            window = F.substring(held, first - block * BLOCK + 1, x.end + NEAR - first)
+            return F.struct(F.lower(x.value).alias("value"), first.alias("from"), window.alias("window"), (x.end + NEAR >= text["size"]).alias("to_end"))
 
-    def context(x):
-        first = F.greatest(x.start - NEAR, F.lit(0))
-        window = F.substring(F.col("text"), first + 1, x.end + NEAR - first)
-        return F.struct(F.lower(x.value).alias("value"), first.alias("from"), window.alias("window"), (x.end + NEAR >= size).alias("to_end"), F.col("base"))
+        return F.transform("base", context)
 
-    found = stored(marked.select("doc_id", "_text_hash", "base", F.transform("base", context).alias("contexts")), "personal-data")
+    found = marked.select("doc_id", "_text_hash", "base", F.when(F.size("base") > 0, _once(text, contexts)).alias("contexts"))
+    found = stored(found, "personal-data")
     words = _revealing_words(found, documents, max_bits, min_texts)
     words = words.select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash"), "words")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_text_hash").eqNullSafe(F.col("_hash"))
