@@ -29,7 +29,11 @@ SMOOTHING = 5.0
 MOST_TRIPLES = 200
 """Neighbouring letters are not independent: a longer text weighs as much as this many triples."""
 
-HIDDEN = re.compile(r"<(script|style|head|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;", re.S | re.I)
+# Every alternative stops at the next tag of its kind or takes all the rest, so a page of unclosed tags is read in linear time.
+HIDDEN = re.compile(
+    r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<(head|nav)\b[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*>|<[^<>]*+>|&\w++;",
+    re.S | re.I,
+)
 
 
 def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +88,7 @@ def _text_evidence(pages: DataFrame, model: np.ndarray) -> DataFrame:
                 likely = pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * len(model), pa.array(sums.ravel()))
                 yield pa.RecordBatch.from_arrays([*(block.column(c) for c in ("page_id", "url", "declared")), likely], ["page_id", "url", "declared", "likely"])
 
-    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", 1))
     sent = pages.select("page_id", "url", declared.alias("declared"), "html")
     kind = sent.select("page_id", "url", "declared", F.lit(None).cast("array<double>").alias("likely")).schema
     return sent.mapInArrow(score, kind)
