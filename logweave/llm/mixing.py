@@ -44,7 +44,7 @@ def _targets(sources: DataFrame, total: float, max_epochs: float) -> DataFrame:
         if now == full or not open_weight:
             break
         level, full = (total - (used or 0.0)) / open_weight, now
-    wanted = F.col("weight") * level if open_weight else most
+    wanted = F.col("weight") * level if open_weight else F.when(F.col("weight") > 0, most).otherwise(0.0)
     return sources.withColumn("target", F.least(wanted, most))
 
 
