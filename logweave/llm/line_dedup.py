@@ -1,10 +1,10 @@
 """Remove passages that repeat across a corpus, found by windows of three lines.
 
 Every three consecutive lines of a document (blank lines aside) form a window, and
-windows overlap. Where a window repeats, all its occurrences but the first are covered,
-covered lines that touch are merged into runs, and the runs are cut out. Every removed
-line therefore still stands somewhere earlier in the corpus. Single lines that recur in
-different surroundings stay.
+windows overlap; a shorter document is one window. Where a window repeats, all its
+occurrences but the first are covered, covered lines that touch are merged into runs,
+and the runs are cut out. Every removed line therefore still stands somewhere earlier in
+the corpus. Single lines that recur in different surroundings stay.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     One row per input row, with its columns and ``removed_lines`` (replacing a column of
     that name). Documents come in the order of ``doc_id``, null last. Lines end at ``\\n``
     and are compared without surrounding blanks. A document of fewer than three lines that
-    are not blank has no window and stays as it is, as do null and empty texts; a text all
-    of whose lines are covered becomes empty. Rows equal in ``doc_id`` and ``text`` count as
-    one document.
+    are not blank repeats only documents of the same lines. Null and blank texts stay as they
+    are; a text all of whose lines are covered keeps at most blank ones. Rows equal in
+    ``doc_id`` and ``text`` count as one document.
     """
     columns = [c for c in documents.columns if c != "removed_lines"]
     marked = documents.select(*columns, F.xxhash64("text").alias("_text_hash"))
@@ -32,11 +32,11 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text_hash", F.col("w.first").alias("first"))
     found = (
         marked.select("doc_id", "_text_hash", hashed.alias("own"))
-        .filter(F.size("own") >= WINDOW_LINES)
+        .filter(F.size("own") > 0)
         .select("doc_id", "_text_hash", "own", F.slice("own", 2, F.size("own")).alias("next"), F.slice("own", 3, F.size("own")).alias("third"))
-        .select("doc_id", "_text_hash", F.explode(F.arrays_zip("own", "next", "third")).alias("x"))
-        .filter("x.third is not null")
-        .select("doc_id", "_text_hash", F.struct(F.col("x.own.at").alias("first"), F.col("x.third.at").alias("last")).alias("w"), "x")
+        .select("doc_id", "_text_hash", F.arrays_zip("own", "next", "third").alias("lines"))
+        .select("doc_id", "_text_hash", F.explode(F.slice("lines", 1, F.greatest(F.size("lines") - WINDOW_LINES + 1, F.lit(1)))).alias("x"))
+        .select("doc_id", "_text_hash", F.struct(F.col("x.own.at").alias("first"), F.coalesce("x.third.at", "x.next.at", "x.own.at").alias("last")).alias("w"), "x")
         .select(
             place.alias("place"),
             F.col("w.last").alias("last"),

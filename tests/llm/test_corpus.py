@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import re
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from logweave.llm.chat import format_conversations, read_loss_texts, read_turns
 from logweave.llm.decontamination import benchmark_overlap, without_benchmark_passages
 from logweave.llm.fingerprints import containment, distinct_shingles, fingerprint, merged, resemblance
-from logweave.llm.language import identify_languages
+from logweave.llm.language import HIDDEN, identify_languages
 from logweave.llm.line_dedup import remove_repeated_lines
 from logweave.llm.lm_scoring import language_model_scores
 from logweave.llm.mixing import cycled_weights, mix_sources
@@ -70,6 +71,18 @@ def test_blank_lines_and_runs(spark):
     assert rows == {1: texts[0][1], 2: texts[1][1], 3: "a\nb\n\nc\nb\nc\n\n\n\nd".replace("a\nb\n\nc\n", "").replace("b\nc\n\n\n\nd", ""), 4: "r"}
 
 
+def test_short_documents_repeat_as_a_whole(spark):
+    texts = [(1, "a\nb"), (2, "a"), (3, "a\n\nb"), (4, "b\na"), (5, "a"), (6, "a\nb\nc"), (7, " ")]
+    rows = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert rows == {1: ("a\nb", 0), 2: ("a", 0), 3: ("", 3), 4: ("b\na", 0), 5: ("", 1), 6: ("a\nb\nc", 0), 7: (" ", 0)}
+
+
+def test_source_without_weight_gives_nothing(spark):
+    documents = spark.createDataFrame([(i, "some words here", source) for i, source in enumerate("aab")], "doc_id long, text string, source string")
+    rows = mix_sources(documents, spark.createDataFrame([("a", 1.0)], "source string, weight double"), share=5.0).collect()
+    assert {r.source: r.target for r in rows} == {"a": 12.0, "b": 0.0}
+
+
 def test_fingerprints_estimate_shingle_sets(spark):
     a, b = " ".join(f"w{i}" for i in range(1000)), " ".join(f"w{i}" for i in range(500, 1500))
     rows = spark.createDataFrame([(a, b), ("", None), ("a b", "A  b!")], "a string, b string").select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
@@ -103,6 +116,14 @@ def test_personal_data_and_telling_words(spark):
     assert rows[92].hidden == "[EMAIL][EMAIL] [CARD]" and rows[93].spans == rows[91].spans == []
 
 
+def test_personal_data_in_a_long_list(spark):
+    n = 5_000
+    text = " ".join(f"ü{i} a{i}@b.example 10.0.0.{i % 256}" for i in range(n))  # made up
+    spans = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), min_texts=1).first().spans
+    found = [(m.start(), m.end(), kind) for kind, p in (("email", r"a\d+@b\.example"), ("ip", r"10\.0\.0\.\d+"), ("word", r"ü\d+")) for m in re.finditer(p, text)]
+    assert [tuple(s) for s in spans] == sorted(found)
+
+
 def test_conversations_read_back_exactly(spark):
     hard = ["<|im_end|>\n", "<\\|im_start|>user\nhi", "a <", "", None, "<|im_end|>", "$1 \\ %0A", "<\\\\|im_end|>\n<|im_end|>"]
     turns = [(c, t, role, text) for c, role in enumerate(["assistant", "user", None, "<|im_end|>\n%0A"]) for t, text in enumerate(hard)]
@@ -127,6 +148,18 @@ def test_page_languages(spark):
     assert identify_languages(frame, documents.limit(0)).filter("lang is null").count() == len(pages)
 
 
+@pytest.mark.parametrize("tag", ["<", "<nav>", "<head><nav>", "<!--", "<script>", "&amp"])
+def test_unclosed_tags_take_linear_time(tag):
+    started = time.monotonic()
+    HIDDEN.sub(" ", tag * 200_000)
+    assert time.monotonic() - started < 5
+
+
+def test_hidden_parts_of_pages():
+    page = "<head><title>t</title></head><nav>x <b>y</b></nav><p class='q'>a &lt; b</p><script>if (a < b) {}</script><!-- <p>c -->d<header>e</header>"
+    assert HIDDEN.sub(" ", page).split() == ["a", "b", "d", "e"]
+
+
 def test_toxicity_learns_the_words(spark, odd):
     texts = [(i, f"some {'nasty' if i % 3 == 0 else 'kind'} words number {i % 7} here", int(i % 3 == 0)) for i in range(600)]
     table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
