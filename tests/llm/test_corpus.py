@@ -77,6 +77,19 @@ def test_short_documents_repeat_as_a_whole(spark):
     assert rows == {1: ("a\nb", 0), 2: ("a", 0), 3: ("", 3), 4: ("b\na", 0), 5: ("", 1), 6: ("a\nb\nc", 0), 7: (" ", 0)}
 
 
+def test_passages_within_lines_are_cut(spark):
+    passage = [f"p{i}" for i in range(50)]
+    around = [[f"{side}{doc}x{i}" for i in range(30)] for doc in range(3) for side in "ab"]
+    texts = [(doc, " ".join(around[2 * doc] + passage + around[2 * doc + 1])) for doc in range(2)]
+    texts.append((2, " ".join(around[4]) + "\n" + " ".join(passage[:20]) + "\n" + "  ".join(passage[20:] + around[5])))
+    rows = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert rows[0].text == texts[0][1] and rows[0].removed_lines == 0
+    for doc in (1, 2):
+        left = rows[doc].text.split()
+        assert [w for w in left if w not in passage] == around[2 * doc] + around[2 * doc + 1]
+        assert len(left) <= 60 + 24 and rows[doc].removed_lines > 0
+
+
 def test_source_without_weight_gives_nothing(spark):
     documents = spark.createDataFrame([(i, "some words here", source) for i, source in enumerate("aab")], "doc_id long, text string, source string")
     rows = mix_sources(documents, spark.createDataFrame([("a", 1.0)], "source string, weight double"), share=5.0).collect()
