@@ -127,7 +127,7 @@ def _revealing_words(found: DataFrame, documents: DataFrame, max_bits: float, mi
     return words.join(telling, ["value", "word"]).groupBy("doc_id", "_text_hash").agg(F.collect_set(span).alias("words"))
 
 
-def find_personal_data(documents: DataFrame, max_bits: float = 1.0, min_texts: int = 3) -> DataFrame:
+def find_personal_data(documents: DataFrame, max_bits: float = 1.0, min_texts: int = 1) -> DataFrame:
     """``doc_id`` and ``spans`` of every document, one row per input row.
 
     A span has ``start``, ``end`` (code points, end exclusive) and ``kind``: email, ip, card,

@@ -129,6 +129,13 @@ def test_personal_data_and_telling_words(spark):
     assert rows[92].hidden == "[EMAIL][EMAIL] [CARD]" and rows[93].spans == rows[91].spans == []
 
 
+def test_name_beside_one_number_is_hidden(spark):
+    texts = [(1, "call zebulon at +1 (200) 555-0100 now"), (2, "call now"), (3, "call at noon"), (4, "now at noon")]  # made up
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = frame.join(find_personal_data(frame), "doc_id").select("doc_id", hidden("text", "spans").alias("hidden")).collect()
+    assert {r.doc_id: r.hidden for r in rows} == dict(texts) | {1: "call [WORD] at [PHONE] now"}
+
+
 def test_personal_data_in_a_long_list(spark):
     n = 5_000
     text = " ".join(f"ü{i} a{i}@b.example 10.0.0.{i % 256}" for i in range(n))  # made up
