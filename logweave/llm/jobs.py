@@ -1,11 +1,13 @@
 """Ready-to-run jobs over a folder of Parquet tables: ``(spark, tables_dir) -> DataFrame``.
 
 They read ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,11 @@ from logweave.llm.line_dedup import remove_repeated_lines
 from logweave.llm.lm_scoring import language_model_scores
 from logweave.llm.mixing import cycled_weights, mix_sources
 from logweave.llm.pii import PATTERNS, find_personal_data
+from logweave.llm.sharding import shard_of, shard_records
 from logweave.llm.simhash import near_duplicates
+from logweave.llm.storage import stored
 from logweave.llm.toxicity import fit_toxicity, held_out, toxicity_scores
+from logweave.llm.vector_codes import as_hex, compress_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,3 +90,23 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints of three-word shingles differ in two bits or fewer."""
     groups = near_duplicates(_table(spark, tables_dir, "documents"), words=3, max_bits=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors per vector and per label and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stored(coded, "vector-codes")
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for entry in book for x in entry).encode()).hexdigest()
+    # written first, so that Spark knows its size and sends it to all tasks only when it is small
+    errors = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    joined = coded.join(errors, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", as_hex("codes").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document among eight, its slot there, and its shard among nine."""
+    documents = _table(spark, tables_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    narrow = documents.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = shard_records(narrow, [1.0] * 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", [1.0] * 9).alias("grown_shard"))
