@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logweave.functions.clock import time_of_day_ms
 from logweave.operators.parse import parse_records, with_fields
 from logweave.settings import DAY_MS, LOG_PATTERN
+from logweave.sources.log_files import CLOCK_START
 from logweave.sources.log_lines import one_row_per_line
 
 HOUR_MS = 3_600_000
@@ -21,9 +22,6 @@ HOUR_MS = 3_600_000
 # The lookbehind and possessive repeats change no match; they keep long runs of letters linear.
 VARIABLE_PART = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 
-# How a line that opens a log entry begins, whatever follows.
-CLOCK_START = r"\A(?:[0-9]{4}-[0-9]{2}-[0-9]{2} )?[0-9]{2}:[0-9]{2}:[0-9]{2}"
-
 # Bytes of one log file that are put in order by one task.
 CELL_BYTES = 64 << 20
 

@@ -52,3 +52,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    The table is columnar, so later steps read only the columns they need, and it is safe
+    against lost executors. It is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, label)
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
