@@ -295,7 +295,7 @@ def folder_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_records_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the log lines into a typed records table and a quarantine, merged by line_id."""
     root = fresh_folder(spark, "records-load")
-    tables.load_log_records_in_batches(shipped(spark, tables_dir), f"{root}/load", batch_days=1)
+    tables.load_log_records_in_batches(shipped(spark, tables_dir), f"{root}/load", batch_days=3)
     return tables.records_table(spark, f"{root}/load")
 
 
