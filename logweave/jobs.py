@@ -17,7 +17,7 @@ from logweave.operators.aggregate import interval_order
 from logweave.operators.derive import with_interval, with_lengths, with_offset, with_time
 from logweave.operators.filters import filter_level, filter_message, filter_time_range
 from logweave.operators.parse import FIELDS, keep_wellformed, parse_records
-from logweave.plans import analysis, history, reports, staged, tables
+from logweave.plans import activity, analysis, history, reports, rollup, staged, tables, templates
 from logweave.plans.requests import run_requests
 from logweave.settings import MESSAGE_PATTERN
 from logweave.sources.interval_counts import distinct_counts, parse_count_lines, stored_count_lines
@@ -341,3 +341,40 @@ def message_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stack_trace_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with their stack traces and other continuation lines."""
     return history.stack_trace_assembly(lines_of(spark, tables_dir))
+
+
+def message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed texts behind the messages, so that those that differ in a name or number fall together."""
+    return templates.message_templates(lines_of(spark, tables_dir))
+
+
+# --- what happened around an error, an id or a thread ------------------------------
+
+
+def request_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids followed through the logs of several hosts, in order of time."""
+    return activity.request_traces(lines_of(spark, tables_dir))
+
+
+def error_precursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ERROR with the warning that came last before it in its thread, to see what announces failures."""
+    return activity.error_precursors(lines_of(spark, tables_dir))
+
+
+def thread_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each thread worked, for how long, and which spells held errors."""
+    return activity.thread_sessions(lines_of(spark, tables_dir))
+
+
+def error_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minute at which each folder's rate of errors changed most, such as after a release."""
+    return activity.error_rate_shifts(lines_of(spark, tables_dir))
+
+
+def report_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four reports after every day's arrivals, each day's lines read once."""
+    path = f"{fresh_folder(spark, 'report-totals')}/totals"
+    arrived = shipped(spark, tables_dir)
+    for day in tables.arrival_days(arrived):
+        rollup.add_arrivals(input_lines(tables.arrived_on(arrived, day, day)), path)
+    return rollup.reports_by_day(spark, path)

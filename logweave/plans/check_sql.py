@@ -442,3 +442,102 @@ SELECT folder, file_name, byte_offset, f.time_text AS time_text, {_time_ms('f.ti
        f.thread AS thread, f.level AS level, f.logger AS logger, f.message AS message
 FROM placed WHERE f.level <> '' AND NOT regexp_matches(file_name, '^[_.]')
 """
+
+_WRITTEN = _BASE + _DATED + ", own AS (SELECT * FROM dated WHERE file_date IS NOT NULL AND time_ms < 86400000)"
+
+REQUEST_TRACES_SQL = (
+    _WRITTEN
+    + """, held AS (
+  SELECT folder, written, level, unnest(list_distinct(regexp_extract_all(message, '[A-Za-z0-9]+'))) AS trace_id FROM own
+), per_folder AS (
+  SELECT trace_id, folder, MIN(written) AS first_time, MAX(written) AS last_time, COUNT(*) AS record_count,
+         COUNT(*) FILTER (WHERE level = 'ERROR') AS error_count
+  FROM held WHERE length(trace_id) >= 5 AND regexp_matches(trace_id, '[0-9]') GROUP BY 1, 2
+)
+SELECT trace_id, folder, ROW_NUMBER() OVER (PARTITION BY trace_id ORDER BY first_time, folder) AS hop,
+       first_time, last_time, record_count, error_count
+FROM per_folder QUALIFY COUNT(*) OVER (PARTITION BY trace_id) > 1"""
+)
+
+ERROR_PRECURSORS_SQL = (
+    _WRITTEN
+    + """, pairs AS (
+  SELECT e.line_id, e.folder, e.thread, e.written AS error_time, w.line_id AS warn_line_id, w.message AS warn_message,
+         date_diff('millisecond', w.written, e.written) AS gap_ms,
+         ROW_NUMBER() OVER (PARTITION BY e.line_id ORDER BY w.written DESC NULLS LAST, w.line_id DESC) AS place
+  FROM (SELECT * FROM own WHERE level = 'ERROR') e LEFT JOIN (SELECT * FROM own WHERE level = 'WARN') w
+    ON e.folder = w.folder AND e.thread = w.thread AND w.written <= e.written AND w.written >= e.written - INTERVAL 5 MINUTE
+)
+SELECT line_id, folder, thread, error_time, warn_line_id, warn_message, gap_ms FROM pairs WHERE place = 1"""
+)
+
+THREAD_SESSIONS_SQL = (
+    _WRITTEN
+    + """, marked AS (
+  SELECT *, CASE WHEN written - LAG(written) OVER t <= INTERVAL 15 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM own WINDOW t AS (PARTITION BY folder, thread ORDER BY written, line_id)
+), numbered AS (
+  SELECT *, SUM(opens) OVER (PARTITION BY folder, thread ORDER BY written, line_id) AS session FROM marked
+)
+SELECT folder, thread, MIN(written) AS session_start, MAX(written) AS session_end, COUNT(*) AS record_count,
+       COUNT(*) FILTER (WHERE level = 'ERROR') AS error_count
+FROM numbered GROUP BY folder, thread, session"""
+)
+
+ERROR_RATE_SHIFTS_SQL = (
+    _WRITTEN
+    + """, spans AS (
+  SELECT folder, date_trunc('minute', MIN(written)) AS start,
+         date_diff('minute', date_trunc('minute', MIN(written)), date_trunc('minute', MAX(written))) + 1 AS n,
+         COUNT(*) FILTER (WHERE level = 'ERROR') AS e
+  FROM own GROUP BY folder
+), errors AS (
+  SELECT folder, date_trunc('minute', written) AS minute, COUNT(*) AS c FROM own WHERE level = 'ERROR' GROUP BY 1, 2
+), series AS (
+  SELECT folder, start, n, e, unnest(range(n)) AS i FROM spans WHERE e > 0
+), splits AS (
+  SELECT s.folder, s.start, s.n, s.e, s.i + 1 AS k, SUM(COALESCE(c, 0)) OVER (PARTITION BY s.folder ORDER BY s.i) AS c
+  FROM series s LEFT JOIN errors r ON r.folder = s.folder AND r.minute = s.start + to_minutes(s.i)
+), best AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY folder ORDER BY ABS(n * c - k * e) DESC, k) AS place
+  FROM splits WHERE k < n AND n * c <> k * e
+)
+SELECT folder, start + to_minutes(k) AS shift_minute, k AS minutes_before, CAST(c AS BIGINT) AS errors_before,
+       n - k AS minutes_after, CAST(e - c AS BIGINT) AS errors_after
+FROM best WHERE place = 1"""
+)
+
+MESSAGE_TEMPLATES_SQL = (
+    _BASE
+    + """, worded AS (
+  SELECT line_id, folder, level, regexp_extract_all(message, '[^ \\t\\n\\x0B\\f\\r]+') AS words FROM records
+), placed AS (
+  SELECT line_id, len(words) AS size, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM worded
+), fixed AS (
+  SELECT size, place, word FROM placed GROUP BY ALL HAVING COUNT(*) >= 10 AND COUNT(*) >= 0.002 * (SELECT COUNT(*) FROM records)
+), shown AS (
+  SELECT line_id, string_agg(CASE WHEN fixed.word IS NULL THEN '<*>' ELSE placed.word END, ' ' ORDER BY place) AS template
+  FROM placed LEFT JOIN fixed USING (size, place, word) GROUP BY line_id
+)
+SELECT COALESCE(template, '') AS template, COUNT(*) AS record_count, COUNT(*) FILTER (WHERE level = 'ERROR') AS error_count,
+       COUNT(DISTINCT folder) AS folder_count, MIN(line_id) AS example_line_id
+FROM worded LEFT JOIN shown USING (line_id) GROUP BY 1"""
+)
+
+REPORT_ROLLUP_SQL = (
+    _BASE
+    + f""", days AS (SELECT DISTINCT CAST(ingest_ts AS DATE) AS as_of_date FROM input),
+seen AS (SELECT as_of_date, timed.* FROM days JOIN timed ON CAST(ingest_ts AS DATE) <= as_of_date),
+longest AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY as_of_date, level ORDER BY message_length DESC, line_length DESC) AS place FROM seen
+)
+SELECT as_of_date, 1 AS task_no, level AS report_key, COUNT(*) AS report_value
+FROM seen WHERE matches AND time_ms BETWEEN 84035679 AND 84823717 GROUP BY ALL
+UNION ALL
+SELECT as_of_date, 2, {_interval(_bucket('time_ms', 60), 60)}, COUNT(*)
+FROM seen WHERE matches AND level = 'ERROR' AND time_ms IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT as_of_date, 3, level, COUNT(*) FROM seen GROUP BY ALL
+UNION ALL
+SELECT as_of_date, 4, level, line_length FROM longest WHERE place = 1"""
+)

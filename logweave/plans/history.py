@@ -45,13 +45,25 @@ def late_line_report(lines: DataFrame, late_after_ms: int = HOUR_MS, log_pattern
     return one_row_per_line(flags).groupBy("folder").agg(F.count_if("timed").alias("timed_lines"), F.count_if("late").alias("late_lines"))
 
 
-def _moment(ms: Column) -> Column:
+def moment(ms: Column) -> Column:
+    """The timestamp, without zone, of milliseconds since 1970."""
     days = F.floor(ms / DAY_MS)
     return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int")).cast("timestamp_ntz") + F.make_dt_interval(
         secs=(F.pmod(ms, F.lit(DAY_MS)) / 1000).cast("decimal(18,6)")
     )
 
 
+def written_records(lines: DataFrame, *columns: Column | str, log_pattern: str = LOG_PATTERN) -> DataFrame:
+    """``line_id``, ``folder``, ``at`` and the given columns of records whose written time falls on their file date, one row per line.
+
+    ``at`` is the written time in milliseconds since 1970.
+    """
+    day_ms = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date")).cast("long") * DAY_MS
+    timed = parse_records(lines, log_pattern).withColumns({"day": file_date(), "time_ms": time_of_day_ms("time_text")})
+    written = timed.filter(F.col("day").isNotNull() & (F.col("time_ms") < DAY_MS))
+    return one_row_per_line(written.select("line_id", "folder", (day_ms + F.col("time_ms")).alias("at"), *columns))
+
+
 def longest_silence_per_folder(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
     """Per folder, its first and last written time and the longest time between two records in a row.
 
@@ -60,11 +72,8 @@ def longest_silence_per_folder(lines: DataFrame, log_pattern: str = LOG_PATTERN)
     hour, where a folder has at most one distinct time per millisecond, then between hours,
     so a folder with a large share of all lines is spread over many tasks.
     """
-    time_ms = F.col("time_ms")
-    day_ms = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date")).cast("long") * DAY_MS
-    timed = parse_records(lines, log_pattern).select("line_id", "folder", file_date().alias("day"), time_of_day_ms("time_text").alias("time_ms"))
-    written = timed.filter(F.col("day").isNotNull() & (time_ms < DAY_MS)).select("line_id", "folder", (day_ms + time_ms).alias("at"))
-    times = one_row_per_line(written).groupBy("folder", F.floor(F.col("at") / HOUR_MS).alias("hour"), "at").agg(F.count(F.lit(1)).alias("n"))
+    written = written_records(lines, log_pattern=log_pattern)
+    times = written.groupBy("folder", F.floor(F.col("at") / HOUR_MS).alias("hour"), "at").agg(F.count(F.lit(1)).alias("n"))
 
     def silence(begin: str, end: Column) -> Column:
         gap = end - F.col(begin)
@@ -86,9 +95,9 @@ def longest_silence_per_folder(lines: DataFrame, log_pattern: str = LOG_PATTERN)
     longest = F.coalesce("longest", at_once)
     return folders.select(
         "folder",
-        _moment(F.col("first")).alias("first_time"),
-        _moment(F.col("last")).alias("last_time"),
-        _moment(-longest["minus_start"]).alias("silence_start"),
+        moment(F.col("first")).alias("first_time"),
+        moment(F.col("last")).alias("last_time"),
+        moment(-longest["minus_start"]).alias("silence_start"),
         longest["ms"].alias("silence_ms"),
     )
 

@@ -32,7 +32,7 @@ from logweave.operators.aggregate import (
     longest_by_level,
     rank_intervals,
 )
-from logweave.operators.parse import parse_records
+from logweave.operators.parse import parse_records, with_fields
 from logweave.settings import (
     DEFAULT_END,
     DEFAULT_INTERVAL_SECONDS,
@@ -276,20 +276,25 @@ def task_summary(
     level: str = DEFAULT_LEVEL,
     message_pattern: str = MESSAGE_PATTERN,
     log_pattern: str = LOG_PATTERN,
+    by: tuple[str, ...] = (),
+    every_line: bool = False,
 ) -> DataFrame:
     """One small table from which all four reports follow, in a single pass.
 
     Rows are grouped by level and, for task 2's records, by bucket (``-1`` for an
     unreadable time, NULL for records task 2 does not select). Each row holds
     the record count, the task-1 count, task 1's unreadable count and the packed
-    task-4 maximum. It has at most levels x (buckets + 2) rows.
+    task-4 maximum. It has at most levels x (buckets + 2) rows, for each value of
+    the columns ``by``. With ``every_line`` lines that are no records count too, under
+    a NULL level.
     """
     width = check_interval_seconds(interval_seconds)
     start_ms, end_ms = clock_text_ms(start), clock_text_ms(end)
-    records = parse_records(lines, log_pattern)
+    records = with_fields(lines, log_pattern) if every_line else parse_records(lines, log_pattern)
     t = time_of_day_ms("time_text")
     narrow = records.select(
         *_ids(records),
+        *by,
         "level",
         matches_fully("message", message_pattern).alias("matches"),
         t.alias("time_ms"),
@@ -302,7 +307,7 @@ def task_summary(
     )
     return (
         one_row_per_line(narrow)
-        .groupBy("level", task2_bucket.alias("bucket_ms"))
+        .groupBy(*by, "level", task2_bucket.alias("bucket_ms"))
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(m & tm.between(F.lit(start_ms), F.lit(end_ms))).alias("in_range"),
