@@ -17,13 +17,13 @@ from logweave.operators.aggregate import interval_order
 from logweave.operators.derive import with_interval, with_lengths, with_offset, with_time
 from logweave.operators.filters import filter_level, filter_message, filter_time_range
 from logweave.operators.parse import FIELDS, keep_wellformed, parse_records
-from logweave.plans import activity, analysis, history, reports, rollup, staged, tables, templates
+from logweave.plans import activity, analysis, history, lengths, reports, rollup, search, staged, tables, templates
 from logweave.plans.requests import run_requests
 from logweave.settings import MESSAGE_PATTERN
 from logweave.sources.interval_counts import distinct_counts, parse_count_lines, stored_count_lines
 from logweave.sources.log_lines import input_lines, log_text_scan as scan_lines, one_row_per_line, read_shipped_lines
 from logweave.sources.report_sink import with_positions, write_numbered_reports, write_report
-from logweave.workspace import fresh_folder, materialize
+from logweave.workspace import fresh_folder, materialize, stored
 
 
 def _level_order():
@@ -378,3 +378,21 @@ def report_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     for day in tables.arrival_days(arrived):
         rollup.add_arrivals(input_lines(tables.arrived_on(arrived, day, day)), path)
     return rollup.reports_by_day(spark, path)
+
+
+def message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usual message lengths per level and running week, from stored summaries."""
+    return lengths.weekly_length_quantiles(stored(lengths.length_summaries(lines_of(spark, tables_dir)), "length-summaries"))
+
+
+SEARCHES = ("timeout lock", "Ledger retrying", "payload sku qty", "Größe")
+
+
+def message_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word searches over all messages, from an index that grows with every few days of arrivals."""
+    path = f"{fresh_folder(spark, 'message-index')}/index"
+    arrived = shipped(spark, tables_dir)
+    days = tables.arrival_days(arrived)
+    for i in range(0, len(days), 3):
+        search.add_messages(input_lines(tables.arrived_on(arrived, days[i], days[i : i + 3][-1])), path)
+    return search.search_messages(spark, path, SEARCHES)

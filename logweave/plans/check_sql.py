@@ -541,3 +541,18 @@ SELECT as_of_date, 3, level, COUNT(*) FROM seen GROUP BY ALL
 UNION ALL
 SELECT as_of_date, 4, level, line_length FROM longest WHERE place = 1"""
 )
+
+MESSAGE_SEARCH_SQL = (
+    _BASE
+    + """, searches AS (
+  SELECT unnest(['timeout lock', 'Ledger retrying', 'payload sku qty', 'Größe']) AS search
+), asked AS (
+  SELECT search, regexp_extract_all(translate(search, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+') AS words
+  FROM searches
+), held AS (
+  SELECT line_id, folder, level, message,
+         regexp_extract_all(translate(message, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+') AS own
+  FROM records
+)
+SELECT search, line_id, folder, level, message FROM asked JOIN held ON list_has_all(own, words)"""
+)
