@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm.words import distinct, mixed, text_blocks, words_of
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 CELL_BYTES = 12 << 20
 """Text per cell, and per partition of the count table twice as much: what one task holds at a time."""
