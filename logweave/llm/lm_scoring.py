@@ -24,7 +24,7 @@ from logweave.llm.words import distinct, mixed, text_blocks, words_of
 
 ORDER = 3
 BACKOFF = 0.4
-CELL_BYTES = 12 << 20
+CELL_BYTES = 8 << 20
 """Text per cell, and per partition of the count table twice as much: what one task holds at a time."""
 NOTHING = np.uint64(0)
 """The n-gram of no words; it occurs once for every word."""
