@@ -25,7 +25,9 @@ from logweave.llm.words import distinct, mixed, text_blocks, words_of
 ORDER = 3
 BACKOFF = 0.4
 CELL_BYTES = 8 << 20
-"""Text per cell, and per partition of the count table twice as much: what one task holds at a time."""
+"""Text per cell and per partition of the count table: what one task holds at a time."""
+SPARE_BITS = 20
+"""Bits of an n-gram's hash beyond those that number all n-grams: one in a million is taken for another."""
 NOTHING = np.uint64(0)
 """The n-gram of no words; it occurs once for every word."""
 
@@ -39,10 +41,10 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def _grams(texts: pa.ChunkedArray, order: int, unused: np.uint64) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """For every word the hashes of the 0 to ``order`` words ending with it, its place in the text, and words per text.
 
-    Where a text has fewer words up to there, the hash is ``NOTHING``.
+    Where a text has fewer words up to there, the hash is ``NOTHING``. The last ``unused`` bits of hashes are zero.
     """
     hashes, counts = [], []
     for block in text_blocks(pa.record_batch([texts.combine_chunks()], ["text"])) if len(texts) else []:
@@ -57,7 +59,7 @@ def _grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.nda
         longer[1:] = mixed(grams[-1][:-1] * np.uint64(3) + words[1:] + np.uint64(n))
         longer[place < n - 1] = NOTHING
         grams.append(longer)
-    return grams, place, counts
+    return [gram >> unused << unused for gram in grams], place, counts
 
 
 def _occurring(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,17 +91,18 @@ def language_model_scores(documents: DataFrame, order: int = ORDER, backoff: flo
     and no ``word_score``. Copies vouch for each other.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells, parts = size // CELL_BYTES + 1, size // (2 * CELL_BYTES) + 1
+    cells = parts = size // CELL_BYTES + 1
+    unused = np.uint64(max(0, 64 - SPARE_BITS - (size * order).bit_length()))
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(cells)).alias("cell"), "doc_id", "text")
 
     def count(key: tuple, rows: pa.Table) -> pa.Table:
-        known, often = _occurring(_grams(rows["text"], order)[0])
+        known, often = _occurring(_grams(rows["text"], order, unused)[0])
         # parts are ranges of hashes, so each one's n-grams lie together
         part = ((known >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         held, starts = np.unique(part, return_index=True)
         split = [*zip(starts, [*starts[1:], len(known)])]
-        steps = [_packed(np.diff(known[a:b], prepend=NOTHING)) for a, b in split]
+        steps = [_packed(np.diff(known[a:b] >> unused, prepend=NOTHING)) for a, b in split]
         return pa.table({"part": held, "cell": [key[0].as_py()] * len(held), "steps": steps, "counts": [_packed(often[a:b]) for a, b in split]})
 
     def total(key: tuple, rows: pa.Table) -> pa.Table:
@@ -116,7 +119,7 @@ def language_model_scores(documents: DataFrame, order: int = ORDER, backoff: flo
         return pa.table({"cell": rows["cell"], "part": rows["part"], "totals": [_packed(x) for x in pieces]})
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, place, counts = _grams(rows["text"], order)
+        grams, place, counts = _grams(rows["text"], order, unused)
         text = np.repeat(np.arange(len(counts)), counts)
         known, _ = _occurring(grams)
         answers = answers.sort_by("part")
