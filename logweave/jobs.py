@@ -17,7 +17,7 @@ from logweave.operators.aggregate import interval_order
 from logweave.operators.derive import with_interval, with_lengths, with_offset, with_time
 from logweave.operators.filters import filter_level, filter_message, filter_time_range
 from logweave.operators.parse import FIELDS, keep_wellformed, parse_records
-from logweave.plans import activity, analysis, history, lengths, reports, rollup, search, staged, tables, templates
+from logweave.plans import activity, analysis, history, lengths, reports, rollup, search, staged, tables, templates, timeline
 from logweave.plans.requests import run_requests
 from logweave.settings import MESSAGE_PATTERN
 from logweave.sources.interval_counts import distinct_counts, parse_count_lines, stored_count_lines
@@ -396,3 +396,15 @@ def message_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     for i in range(0, len(days), 3):
         search.add_messages(input_lines(tables.arrived_on(arrived, days[i], days[i : i + 3][-1])), path)
     return search.search_messages(spark, path, SEARCHES)
+
+
+def lost_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log files of which the collector lost lines, since every report over them is too low."""
+    return timeline.lost_line_audit(shipped(spark, tables_dir))
+
+
+def merged_log_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log files of all hosts merged into one log in order of time, also written as text files."""
+    merged = stored(timeline.merged_log(lines_of(spark, tables_dir)), "merged-lines")
+    timeline.write_merged_log(merged, f"{fresh_folder(spark, 'merged-log')}/text")
+    return merged

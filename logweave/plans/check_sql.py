@@ -556,3 +556,26 @@ MESSAGE_SEARCH_SQL = (
 )
 SELECT search, line_id, folder, level, message FROM asked JOIN held ON list_has_all(own, words)"""
 )
+
+LOST_LINE_AUDIT_SQL = """
+WITH lines AS (
+  SELECT DISTINCT line_id, file_path, byte_offset AS start, byte_offset + strlen(line) + 1 AS stop FROM log_lines
+  WHERE NOT regexp_matches(regexp_extract(file_path, '[^/]*$', 0), '^[_.]')
+), gaps AS (
+  SELECT *, COALESCE(MAX(stop) OVER (PARTITION BY file_path ORDER BY start, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS covered
+  FROM lines
+)
+SELECT file_path, COUNT(*) AS line_count, MAX(stop) AS file_bytes, CAST(SUM(GREATEST(start - covered, 0)) AS BIGINT) AS missing_bytes,
+       COUNT(*) FILTER (WHERE start > covered) AS gap_count,
+       arg_max(covered, (start - covered, -covered)) FILTER (WHERE start > covered) AS longest_gap_start
+FROM gaps GROUP BY file_path"""
+
+MERGED_LOG_TIMELINE_SQL = (
+    _WRITTEN
+    + """, placed AS (
+  SELECT input.*, CASE WHEN folder = '' THEN file_name ELSE folder || '/' || file_name END AS file_path, own.written FROM input LEFT JOIN (SELECT line_id, written FROM own) own USING (line_id)
+), stamped AS (
+  SELECT *, LAST_VALUE(written IGNORE NULLS) OVER (PARTITION BY file_path ORDER BY byte_offset, line_id ROWS UNBOUNDED PRECEDING) AS log_time FROM placed
+)
+SELECT ROW_NUMBER() OVER (ORDER BY log_time NULLS LAST, file_path, byte_offset, line_id) AS position, line_id, folder, log_time, line FROM stamped"""
+)
