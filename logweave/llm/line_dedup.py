@@ -70,7 +70,25 @@ def _word_windows(words: Column) -> Column:
         own = [F.get(words, first + i) for i in range(WINDOW_WORDS)]
         return F.struct(first.alias("first"), (first + WINDOW_WORDS - 1).alias("last"), F.xxhash64(*own).alias("h1"), F.xxhash64(*own[::-9]).alias("h2"), F.lit(False).alias("lines"))
 
-    return F.transform(chosen, window)
+    return _once(F.transform(chosen, window), _joined)
+
+
+def _joined(windows: Column) -> Column:
+    """Word windows with neighbours of the same words joined into one.
+
+    A few words repeated over and over make every one of their places start the same window. Such
+    neighbours overlap, and they are covered together or not at all.
+    """
+    starts = F.filter(F.transform(windows, lambda w, i: F.when((i == 0) | (F.get(windows, i - 1)["h1"] != w["h1"]), i)), lambda i: i.isNotNull())
+
+    def joined(starts: Column) -> Column:
+        def run(first: Column, i: Column) -> Column:
+            own, end = F.get(windows, first), F.coalesce(F.get(starts, i + 1), F.size(windows))
+            return F.struct(own["first"].alias("first"), F.get(windows, end - 1)["last"].alias("last"), own["h1"].alias("h1"), own["h2"].alias("h2"), own["lines"].alias("lines"))
+
+        return F.transform(starts, run)
+
+    return _once(starts, joined)
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
