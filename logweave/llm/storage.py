@@ -1,21 +1,5 @@
 """Intermediate tables in the shared folder: evaluated once, safe against lost executors."""
 
-from __future__ import annotations
+from logweave.workspace import stored
 
-from pyspark.sql import DataFrame
-
-from logweave.workspace import fresh_folder
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once under the session's checkpoint folder and read it back.
-
-    The table is columnar, so later steps read only the columns they need. It is
-    removed when the application ends.
-    """
-    spark = df.sparkSession
-    folder = fresh_folder(spark, label)
-    df.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+__all__ = ["stored"]
