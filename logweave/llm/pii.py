@@ -1,10 +1,11 @@
 """Find personal data in documents, and the words that would give it away.
 
 Addresses, card and phone numbers are found by pattern. Hiding them is not always enough:
-a word that nearly always stands next to one phone number still tells whose it is. For every
-word near a protected value, the corpus shows in what share of its occurrences that value is
-near; the information still missing to name the value is the negative binary logarithm of
-that share. Words that leave too few bits missing are hidden as well.
+a word that nearly always comes with one phone number still tells whose it is, be it at the
+other end of the text. For every word of a document with a protected value, the corpus shows
+in what share of the documents with the word that value stands too; the information still
+missing to name the value is the negative binary logarithm of that share. Words that leave
+too few bits missing are hidden as well.
 """
 
 from __future__ import annotations
@@ -16,12 +17,8 @@ from pyspark.sql import functions as F
 
 from logweave.llm.storage import stored
 
-NEAR = 100
-"""Characters on either side of a protected value in which words may give it away."""
 PIECE = 256
 """Matches placed at a time."""
-BLOCK = 4096
-"""Characters per block of a text; finding a place in a long string takes time that grows with the place."""
 OTHER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -94,37 +91,35 @@ def _with_base_spans(documents: DataFrame) -> DataFrame:
 
 
 def _outside(words: DataFrame, found: DataFrame) -> DataFrame:
-    """The distinct words that no protected value of their document overlaps."""
-    values = found.select("doc_id", "_text_hash", F.explode("base").alias("b"))
-    values = values.select("doc_id", "_text_hash", F.lit(None).alias("value"), "b.start", "b.end", F.lit(None).alias("word"))
-    document = Window.partitionBy("doc_id", "_text_hash")
-    is_value = F.col("word").isNull()
-    reach = F.max(F.when(is_value, F.col("end"))).over(document.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    following = F.min(F.when(is_value, F.col("start"))).over(document.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = words.union(values).withColumns({"reach": reach, "following": following})
+    """The places of words that no protected value of their document overlaps."""
+    values = found.select("row", F.explode("base").alias("b")).select("row", "b.start", "b.end", F.lit(True).alias("is_value"))
+    document = Window.partitionBy("row")
+    reach = F.max(F.when(F.col("is_value"), F.col("end"))).over(document.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    following = F.min(F.when(F.col("is_value"), F.col("start"))).over(document.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = words.select("row", "start", "end", F.lit(False).alias("is_value")).union(values).withColumns({"reach": reach, "following": following})
     free = (F.coalesce("reach", F.lit(0)) <= F.col("start")) & (F.col("following").isNull() | (F.col("following") >= F.col("end")))
-    return placed.filter(~is_value & free).drop("reach", "following").distinct()
+    return placed.filter(~F.col("is_value") & free).select("row", "start", "end")
 
 
 def _revealing_words(found: DataFrame, documents: DataFrame, max_bits: float, min_texts: int) -> DataFrame:
-    """``doc_id``, ``_text_hash`` and ``words``: spans of the words that give away a value next to them."""
-    near = found.select("doc_id", "_text_hash", F.explode("contexts").alias("c")).select("doc_id", "_text_hash", "c.*")
-    matches = F.regexp_extract_all("window", F.lit(WORD), F.lit(0))
-    words = near.withColumn("matches", matches).withColumn("word", F.explode(_located(F.col("window"), WORD, F.col("matches"))))
-    # a word that the window cuts is none, nor is part of a protected value
-    whole = ((F.col("word.start") > 0) | (F.col("from") == 0)) & ((F.col("word.end") < F.length("window")) | F.col("to_end"))
-    start = F.col("from") + F.col("word.start")
-    words = words.filter(whole).select(
-        "doc_id", "_text_hash", "value", start.alias("start"), (F.col("from") + F.col("word.end")).alias("end"), F.xxhash64(F.lower("word.value")).alias("word")
-    )
-    words = stored(_outside(words, found), "words-near-personal-data")
-    pairs = words.groupBy("value", "word").agg(F.count("start").alias("together"), F.approx_count_distinct("_text_hash", 0.02).alias("texts"))
-    pairs = pairs.filter(F.col("texts") >= min_texts)
-    said = documents.select(F.explode(F.split(F.lower("text"), OTHER)).alias("word")).groupBy(F.xxhash64("word").alias("word")).agg(F.count("word").alias("said"))
-    missing = -F.log2(F.least(F.col("together") / F.col("said"), F.lit(1.0)))
-    telling = pairs.join(said, "word").filter(missing <= max_bits).select("value", "word")
+    """``row`` and ``words``: the places of all words that give away a value of their document."""
+    values = found.select("row", F.explode(F.array_distinct(F.transform("base", lambda x: F.lower(x.value)))).alias("value"))
+    # values that stand in the same documents are given away by the same words, so they are judged as one
+    standing = values.groupBy("value").agg(F.count("row").alias("held"), F.bit_xor(F.xxhash64("row")).alias("values"))
+    standing = values.join(standing, "value").select("row", "held", "values").distinct()
+    texts = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), OTHER))).alias("word"))
+    said = texts.groupBy(F.xxhash64("word").alias("word")).agg(F.count("word").alias("said"))
+    own = found.select("row", F.explode(F.array_distinct("words.word")).alias("word"))
+    # a value in too few documents for a word's share cannot be given away by it
+    share = 2.0**-max_bits
+    pairs = own.join(said, "word").join(standing, "row").filter(F.col("held") >= F.col("said") * share)
+    pairs = stored(pairs.select("row", "word", "values", "said"), "words-with-personal-data")
+    together = pairs.groupBy("values", "word", "said").agg(F.count("row").alias("together"))
+    telling = together.filter((F.col("together") >= F.col("said") * share) & (F.col("together") >= min_texts))
+    telling = pairs.join(telling.select("values", "word"), ["values", "word"]).select("row", "word").distinct()
+    places = found.select("row", F.explode("words").alias("w")).select("row", "w.*").join(telling, ["row", "word"])
     span = F.struct("start", F.lit(len(PATTERNS)).alias("place"), "end", F.lit("word").alias("kind"))
-    return words.join(telling, ["value", "word"]).groupBy("doc_id", "_text_hash").agg(F.collect_set(span).alias("words"))
+    return _outside(places, found).groupBy("row").agg(F.collect_list(span).alias("words"))
 
 
 def find_personal_data(documents: DataFrame, max_bits: float = 1.0, min_texts: int = 1) -> DataFrame:
@@ -132,34 +127,24 @@ def find_personal_data(documents: DataFrame, max_bits: float = 1.0, min_texts: i
 
     A span has ``start``, ``end`` (code points, end exclusive) and ``kind``: email, ip, card,
     phone, or word for a word of which at most ``max_bits`` of information are missing to name
-    a protected value next to it, judged by at least ``min_texts`` different texts that have
-    both. Spans come by start, then in that order of kinds; spans of one kind do not overlap,
-    those of two kinds may. Null texts are empty. Rows equal in ``doc_id`` and ``text`` get the
-    same spans.
+    a protected value of the same document, judged by at least ``min_texts`` documents that
+    have both. Such a word is hidden wherever it stands in a document with the value. Spans
+    come by start, then in that order of kinds; spans of one kind do not overlap, those of two
+    kinds may. Null texts are empty. Rows equal in ``text`` get the same spans.
     """
-    marked = _with_base_spans(documents.select("doc_id", "text", F.xxhash64("text").alias("_text_hash")))
-    text = F.struct(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"), F.length("text").alias("size"))
-
-    def contexts(text):
-        def context(x):
-            first = F.greatest(x.start - NEAR, F.lit(0))
-            block = F.floor(first / BLOCK).cast("int")
-            held = F.array_join(F.slice(text["blocks"], block + 1, F.floor((x.end + NEAR) / BLOCK).cast("int") - block + 1), "")
-            window = F.substring(held, first - block * BLOCK + 1, x.end + NEAR - first)
-            return F.struct(F.lower(x.value).alias("value"), first.alias("from"), window.alias("window"), (x.end + NEAR >= text["size"]).alias("to_end"))
-
-        return F.transform("base", context)
-
-    found = marked.select("doc_id", "_text_hash", "base", F.when(F.size("base") > 0, _once(text, contexts)).alias("contexts"))
+    marked = _with_base_spans(documents.select("doc_id", "text"))
+    placed = _located(F.col("text"), WORD, F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    words = F.transform(placed, lambda x: F.struct(x.start.alias("start"), x.end.alias("end"), F.xxhash64(F.lower(x.value)).alias("word")))
+    # the number of a row tells repeated ids and texts apart; it is fixed once written
+    found = marked.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", F.when(F.size("base") > 0, words).alias("words"))
     found = stored(found, "personal-data")
-    words = _revealing_words(found, documents, max_bits, min_texts)
-    words = words.select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash"), "words")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_text_hash").eqNullSafe(F.col("_hash"))
+    telling = _revealing_words(found.filter(F.size("base") > 0), documents, max_bits, min_texts)
     base = F.transform("base", lambda x: F.struct(x.start.alias("start"), x.place.alias("place"), x.end.alias("end"), x.kind.alias("kind")))
     none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
-    every = F.array_sort(F.concat(base, F.coalesce("words", none)))
+    every = F.array_sort(F.concat(base, F.coalesce("telling", none)))
     spans = F.transform(every, lambda x: F.struct(x.start.alias("start"), x.end.alias("end"), x.kind.alias("kind")))
-    return found.join(words, same, "left").select("doc_id", spans.alias("spans"))
+    joined = found.select("row", "doc_id", "base").join(telling.withColumnRenamed("words", "telling"), "row", "left")
+    return joined.select("doc_id", spans.alias("spans"))
 
 
 def hidden(text: Column | str, spans: Column | str) -> Column:
