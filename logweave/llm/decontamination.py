@@ -191,6 +191,7 @@ def _marked(documents: DataFrame, benchmark: DataFrame, window: int, keep: tuple
         F.array().cast("array<string>").alias("_items"),
     )
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter("text is not null")
+    items = stored(items.distinct(), "benchmark-items")  # repeated rows would all fall into one block
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     for number in range(blocks):
