@@ -128,14 +128,21 @@ def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 2) ->
 def one_of_each_group(documents: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
     """The documents without near-duplicates: of each component the one with the smallest ``doc_id``.
 
-    Columns stay as they are. Rows that share one ``doc_id`` count as one document, of
-    which one row stays. Rows without a ``doc_id`` cannot be told apart and all stay.
+    Columns stay as they are. Of rows equal in ``doc_id`` and ``text`` one stays; those that share
+    only a ``doc_id`` are different documents. Rows without a ``doc_id`` cannot be told apart and all stay.
     """
-    marked = stored(near_duplicates(documents.select("doc_id", "text"), words, max_bits), "near-duplicates")
-    extra = marked.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(extra, "doc_id", "left_anti").select(*[documents[c] for c in documents.columns])
-    repeated = stored(marked.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    text_hash = F.xxhash64("text")
+    identity = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_hash.alias("text_hash")))
+    marked = stored(near_duplicates(documents.select(identity.alias("doc_id"), "text"), words, max_bits), "near-duplicates")
+
+    def same(rows: DataFrame) -> Column:
+        return (documents["doc_id"] == rows["id.doc_id"]) & (F.xxhash64(documents["text"]) == rows["id.text_hash"])
+
+    extra = marked.filter("doc_id <> component_id").select(F.col("doc_id").alias("id")).distinct()
+    kept = documents.join(extra, same(extra), "left_anti")
+    repeated = marked.groupBy(F.col("doc_id").alias("id")).count().filter("count > 1 and id is not null").select("id")
+    repeated = stored(repeated, "repeated-documents")
     if repeated.isEmpty():
         return kept
-    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(kept.columns).union(single.select(kept.columns))
+    single = kept.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same(repeated), "left_anti").union(single)
