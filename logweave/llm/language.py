@@ -104,7 +104,8 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; ``documents`` gives texts of known
     ``lang``. ``text_lang`` is what the visible text alone suggests (null without any), ``declared`` the markup's
-    language ('' without one). A page without text or address is judged by the evidence left.
+    language ('' without one). What a host, its domain or a declaration says of a page comes from
+    other pages only. A page without text or address is judged by the evidence left.
     Pages come back one row each, repeated rows too. Without any text of known language,
     ``lang`` is null.
     """
@@ -123,22 +124,28 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
         sums = [F.sum(F.col("text")[i]) for i in range(n)]
         return seen.groupBy(*by).agg(F.array(*sums).alias("own"))
 
-    def smoothed(wider: Column) -> Column:
-        mass = F.aggregate("own", F.lit(0.0), lambda a, b: a + b) + SMOOTHING
-        return F.zip_with("own", wider, lambda count, share: (count + share * SMOOTHING) / mass)
-
-    counted = np.array([x or 0.0 for x in totals().first()["own"]]) + SMOOTHING / n
-    everywhere = F.array(*map(F.lit, (counted / counted.sum()).tolist()))
-    suffixes = totals("suffix").select("suffix", smoothed(everywhere).alias("wider"))
-    domains = totals("suffix", "domain").join(suffixes, "suffix").select("domain", smoothed(F.col("wider")).alias("wider"))
-    hosts = totals("domain", "host").join(domains, "domain").select("host", smoothed(F.col("wider")).alias("prior"))
-    claim = F.zip_with(smoothed(everywhere), everywhere, lambda own, overall: own / overall)
-    declared = totals("declared").select("declared", claim.alias("claim"))
-
+    def shares(own: Column, wider: Column) -> Column:
+        """Shares of the languages among a group's other pages, drawn towards those of the wider group."""
+        others = F.zip_with(own, "text", lambda every, page: F.greatest(every - page, F.lit(0.0)))
+        mass = F.aggregate(own, F.lit(0.0), lambda a, b: a + b) - 1 + SMOOTHING  # the page's own shares add up to 1
+        return F.zip_with(others, wider, lambda count, share: (count + share * SMOOTHING) / mass)
+
+    overall = F.array(*[F.lit(x or 0.0) for x in totals().first()["own"]])
+    suffixes = totals("suffix").withColumnRenamed("own", "of_suffix")
+    domains = totals("suffix", "domain").withColumnRenamed("own", "of_domain").join(suffixes, "suffix")
+    hosts = totals("domain", "host").withColumnRenamed("own", "of_host").join(domains, "domain")
+    hosts = hosts.select("host", "of_host", "of_domain", "of_suffix")
+    declared = totals("declared").withColumnRenamed("own", "of_declared")
+
+    known = seen.join(hosts, "host").join(declared, "declared")
+    known = known.withColumn("everywhere", shares(overall, F.array(*[F.lit(1 / n)] * n)))
+    prior = shares(F.col("of_host"), shares(F.col("of_domain"), shares(F.col("of_suffix"), F.col("everywhere"))))
+    claim = F.zip_with(shares(F.col("of_declared"), F.col("everywhere")), "everywhere", lambda own, wider: own / wider)
+    known = known.withColumns({"prior": prior, "claim": claim})
     logs = F.transform(
         F.arrays_zip("likely", "prior", "claim"), lambda x: x["likely"] + F.log(x["prior"]) + F.log(x["claim"])
     )
-    fused = seen.join(hosts, "host").join(declared, "declared").withColumn("fused", _posterior(logs))
+    fused = known.withColumn("fused", _posterior(logs))
     named = F.array(*map(F.lit, names))
 
     def best(chances: str) -> Column:
