@@ -10,10 +10,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.llm import lm_scoring
+from logweave.llm import decontamination, lm_scoring
+from logweave.llm.decontamination import benchmark_overlap
 from logweave.llm.fingerprints import HASH_BITS, SIZE, fingerprint, resemblance
 from logweave.llm.lm_scoring import language_model_scores
 from logweave.llm.mixing import cycled_weights, mix_sources
+from logweave.llm.pii import find_personal_data
+from logweave.llm.simhash import one_of_each_group
 
 
 def _texts(count: int, seed: int) -> list[tuple]:
@@ -88,3 +91,61 @@ def test_fingerprints_hold_the_smallest_hashes(spark):
     both = sorted({*want[0], *want[1]})[:SIZE]
     pair = spark.createDataFrame([(want[0], want[1])], "a array<long>, b array<long>").select(resemblance(F.col("a"), F.col("b"))).first()[0]
     assert pair == len({*want[0]} & {*want[1]} & {*both}) / SIZE
+
+
+@pytest.mark.parametrize("max_bits, min_texts", [(1.0, 1), (1.6, 2)])
+def test_words_that_give_personal_data_away(spark, max_bits, min_texts):
+    rng = random.Random(4)
+    values = [f"p{i}@mail.example" for i in range(8)]  # made up
+    rows = []
+    for i in range(80):
+        own = [f"w{min(int(rng.expovariate(0.08)), 60)}" for _ in range(rng.randrange(3, 14))]
+        for value in rng.sample(values, rng.choice([0, 0, 1, 2])):
+            own.insert(rng.randrange(len(own) + 1), value)
+        rows.append((i, " ".join(own)))
+    rows += [(0, rows[0][1]), (90, None), (91, ""), (92, f"{values[0]} " + "far " * 500 + "Zebulon"), (None, rows[5][1])]
+
+    def parts(text, pattern):
+        return {m.group().lower() for m in re.finditer(pattern, text or "")}
+
+    mail, word = r"[\w.]+@[\w.]+", r"[A-Za-z0-9]+"
+    held = [(parts(text, mail), parts(text, word)) for _, text in rows]
+    said, together = Counter(w for _, own in held for w in own), Counter((v, w) for found, own in held for v in found for w in own)
+    want = []
+    for (doc_id, text), (found, own) in zip(rows, held):
+        telling = {w for w in own for v in found if together[v, w] >= min_texts and -math.log2(together[v, w] / said[w]) <= max_bits}
+        spans = [(m.start(), m.end(), "email") for m in re.finditer(mail, text or "")]
+        outside = re.sub(mail, lambda m: " " * len(m[0]), text or "")
+        spans += [(m.start(), m.end(), "word") for m in re.finditer(word, outside) if m[0].lower() in telling]
+        want.append((str(doc_id), sorted(spans)))
+    assert any(kind == "word" for _, spans in want for *_, kind in spans)
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), max_bits, min_texts).collect()
+    assert sorted((str(r.doc_id), [tuple(s) for s in r.spans]) for r in got) == sorted(want)
+
+
+def test_benchmark_items_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
+    rng = random.Random(5)
+    items = [(f"i{i}", " ".join(rng.choice("abcd") for _ in range(rng.choice([3, 8, 10, 14])))) for i in range(40)]
+    items += [items[0]] * 30 + [("i1", "x y z"), (None, "only here"), ("i2", None), ("i3", "")]
+    texts = [(i, " ".join(rng.choice("abcd") for _ in range(rng.randrange(60)))) for i in range(60)]
+    texts += [(70, None), (71, ""), (72, "X, y z! only here"), (73, items[5][1])]
+    got = {r.doc_id: r for r in benchmark_overlap(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string")).collect()}
+    for doc_id, text in texts:
+        words = re.findall(r"\w+", (text or "").lower())
+        hit, names = set(), set()
+        for name, item in items:
+            own = re.findall(r"\w+", item or "")
+            size = min(10, len(own))
+            for first in range(len(own) - size + 1 if size else 0):
+                for at in range(len(words) - size + 1):
+                    if words[at : at + size] == own[first : first + size]:
+                        hit |= set(range(at, at + size))
+                        names |= {name} - {None}
+        assert (got[doc_id].n_words, got[doc_id].n_hit, got[doc_id]["items"]) == (len(words), len(hit), sorted(names)), text
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    texts = [(3, "a b c d"), (5, "other words stand here"), (5, "a b c d"), (5, "other words stand here"), (8, "other words stand here"), (None, "a b c d")]
+    kept = one_of_each_group(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [texts[0], texts[1], texts[5]]))
