@@ -7,8 +7,10 @@ in the documents. A document's shingle that equals a window's rarest one fixes w
 the window would lie; it must fit into the document, and then all its words are
 compared.
 
-The windows of the benchmark go to every task in blocks of bounded size, one after
-the other, and each block is joined with all documents. Documents are not shuffled.
+The windows of a benchmark of up to ``BROADCAST_BYTES`` go to every task, and no document
+is shuffled. Those of a larger one stay distributed: documents send only shingles that pass
+a filter of bounded size, and are joined with the windows by shuffles. Either way the
+documents are read a fixed number of times, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -18,15 +20,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.storage import stored
 from logweave.llm.words import Words, distinct, shingles, text_blocks, words_of
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 16 << 20
-"""Benchmark text per block: a block and its index stay near ten times as many bytes."""
+BROADCAST_BYTES = 16 << 20
+"""Most benchmark text whose windows go to every task: with their index they take near ten times as many bytes."""
+FILTER_BITS = 28
+"""The filter of a larger benchmark's shingles has two to the power of this many bits, or 32 MB."""
+SEGMENT_BITS = 20
+"""Each group that builds the filter makes two to the power of this many bits of it."""
+PIECE_BYTES = 1 << 20
+"""Text cut into windows or candidates at a time: each word comes back some fifteen times."""
 
 
 @dataclass
@@ -88,7 +96,7 @@ def _indexed(documents: DataFrame, windows: _Windows) -> _Index:
     widths = np.unique(np.minimum(windows.sizes, SHINGLE_WORDS)).tolist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known  # at most SHINGLE_WORDS + 1 values for each word of the block
+        table = known  # at most SHINGLE_WORDS + 1 values for each word of the benchmark
         seen = np.zeros(len(table), dtype=np.int64)
         for batch in batches:
             for block in text_blocks(batch):
@@ -138,7 +146,7 @@ def _occurrences(index: _Index, hashes: np.ndarray, firsts: np.ndarray) -> tuple
 
 
 def _search(documents: DataFrame, index: _Index | None, names: list[str]) -> DataFrame:
-    """Count words and add one block's findings to the columns _words, _spans and _items."""
+    """Count words and add the findings to the columns _words, _spans and _items."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,6 +186,146 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """List offsets of runs of the given sizes, and the numbers in them: each run counts up from its start."""
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    return pa.array(offsets, pa.int32()), np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Half of every word's hash: enough to compare words of windows that share a shingle."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _window_table(items: DataFrame, window: int) -> DataFrame:
+    """``item``, ``window`` (a hash of its words), ``words`` and ``shingles`` of every window."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, most=PIECE_BYTES):
+                made = _windows(block.to_pylist(), window)
+                word_offsets, at = _runs(made.starts, made.sizes)
+                widths = np.minimum(made.sizes, SHINGLE_WORDS)
+                counts = made.sizes - widths + 1
+                shingle_offsets, first = _runs(made.starts, counts)
+                values = np.zeros(len(first), np.uint64)
+                for width in np.unique(widths).tolist():
+                    own = np.repeat(widths == width, counts)
+                    values[own] = shingles(made.hashes, np.array([0, len(made.hashes)]), width)[0][first[own]]
+                columns = {
+                    "item": pa.array([made.names[i] for i in made.items.tolist()], pa.string()),
+                    "words": pa.ListArray.from_arrays(word_offsets, pa.array(_short(made.hashes)[at])),
+                    "shingles": pa.ListArray.from_arrays(shingle_offsets, pa.array(values.view(np.int64))),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    # equal words have equal shingles; hashing both tells windows apart by more bits of every word
+    return items.mapInArrow(cut, "item string, words array<int>, shingles array<long>").withColumn("window", F.xxhash64("words", "shingles"))
+
+
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """Bits of which every hash in column ``shingle`` sets two; built in segments, 32 MB in all."""
+    mask = (1 << FILTER_BITS) - 1
+    slots = F.array(F.col("shingle").bitwiseAND(mask), F.shiftrightunsigned("shingle", 64 - FILTER_BITS))
+    bits = hashes.select(F.explode(slots).alias("slot")).distinct()
+
+    def segment(key: tuple, rows: pa.Table) -> pa.Table:
+        held = np.zeros(1 << SEGMENT_BITS, np.uint8)
+        held[rows["slot"].to_numpy() & (len(held) - 1)] = 1
+        return pa.table({"segment": [key[0].as_py()], "bits": [np.packbits(held, bitorder="little").tobytes()]})
+
+    made = bits.groupBy(F.shiftright("slot", SEGMENT_BITS).alias("segment")).applyInArrow(segment, "segment long, bits binary")
+    out = np.zeros((1 << FILTER_BITS - SEGMENT_BITS, 1 << SEGMENT_BITS - 3), np.uint8)
+    for row in made.toLocalIterator():
+        out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _passing(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places of the hashes that may be among those the filter was built from."""
+
+    def held(slots: np.ndarray) -> np.ndarray:
+        return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    first = np.flatnonzero(held(values & np.uint64((1 << FILTER_BITS) - 1)))
+    return first[held(values[first] >> np.uint64(64 - FILTER_BITS))]
+
+
+def _rarest_shingles(documents: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
+    """``window``, ``words``, and ``shingle`` and ``offset`` of the window's rarest shingle in the documents.
+
+    Windows with a shingle that no document has are left out: they occur nowhere.
+    """
+    offers = windows.select("window", F.posexplode("shingles").alias("offset", "shingle"))
+    wanted = _filter(offers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, "_text"):
+                words = words_of(block.column("_text"))
+                for values, _ in _document_shingles(words.hashes(), words.firsts, widths):
+                    found, seen = np.unique(values[_passing(wanted, values)], return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"shingle": found.view(np.int64), "seen": seen})
+
+    seen = documents.select("_text").mapInArrow(count, "shingle long, seen long").groupBy("shingle").agg(F.sum("seen").alias("seen"))
+    rated = offers.join(seen, "shingle", "left").groupBy("window").agg(F.min(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "offset", "shingle")).alias("rarest"))
+    return rated.filter("rarest.seen > 0").join(windows, "window").select("window", "words", "rarest.shingle", "rarest.offset")
+
+
+def _search_by_shuffle(table: DataFrame, items: DataFrame, window: int, names: list[str]) -> DataFrame:
+    """What ``_search`` gives, for windows too many to send to every task.
+
+    A text is known by two checksums, so copies are searched for as one text. A document
+    sends each shingle that may be some window's rarest, with the words around it.
+    """
+    owned = stored(_window_table(items, window), "benchmark-windows")
+    windows = owned.select("window", "words", "shingles").dropDuplicates(["window"])
+    widths = sorted(r[0] for r in owned.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).distinct().collect())
+    keys = stored(_rarest_shingles(table, windows, widths), "benchmark-shingles")
+    wanted = _filter(keys)
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch, "_text", PIECE_BYTES):
+                words = words_of(block.column("_text"))
+                hashes, firsts = words.hashes(), words.firsts
+                for values, at in _document_shingles(hashes, firsts, widths):
+                    held = _passing(wanted, values)
+                    values, at = values[held], at[held]
+                    text = np.searchsorted(firsts, at, "right") - 1
+                    low, high = np.maximum(firsts[text], at - window), np.minimum(firsts[text + 1], at + window)
+                    offsets, around = _runs(low, high - low)
+                    columns = {
+                        "_sum": block.column("_sum").take(pa.array(text)),
+                        "_check": block.column("_check").take(pa.array(text)),
+                        "shingle": values.view(np.int64),
+                        "place": at - firsts[text],
+                        "before": at - low,
+                        "around": pa.ListArray.from_arrays(offsets, pa.array(_short(hashes)[around])),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
+
+    text = ["_sum", "_check"]
+    known = table.withColumns({"_sum": F.xxhash64("_text"), "_check": F.crc32("_text")})
+    sent = known.select(*text, "_text").mapInArrow(candidates, "_sum long, _check long, shingle long, place long, before long, around array<int>")
+    start = F.col("before") - F.col("offset")
+    same = F.when(start >= 0, F.slice("around", (start + 1).cast("int"), F.size("words")) == F.col("words"))
+    first = F.col("place") - F.col("offset")
+    hits = sent.join(keys, "shingle").filter(same).select(*text, "window", first.alias("first"), (first + F.size("words")).alias("end"))
+    hits = stored(hits.distinct(), "benchmark-hits")
+
+    earlier = Window.partitionBy(*text).orderBy("first", "end")
+    apart = F.col("first") > F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    ranges = hits.select(*text, "first", "end").distinct().withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+    ranges = ranges.withColumn("span", F.sum("apart").over(earlier)).groupBy(*text, "span").agg(F.array(F.min("first"), F.max("end")).alias("range"))
+    spans = ranges.groupBy(*text).agg(F.array_sort(F.collect_list("range")).alias("_found"))
+    owners = owned.select("window", "item").filter("item is not null").distinct()
+    held = hits.select(*text, "window").distinct().join(owners, "window").groupBy(*text).agg(F.array_sort(F.collect_set("item")).alias("_named"))
+    found = stored(spans.join(held, text, "left"), "benchmark-overlap")
+    counted = _search(known, None, [*names, *text]).join(found, text, "left")
+    return counted.select(*names, "_words", F.coalesce("_found", "_spans").alias("_spans"), F.coalesce("_named", "_items").alias("_items"))
+
+
 def _marked(documents: DataFrame, benchmark: DataFrame, window: int, keep: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
     """The kept columns under neutral names, with _words, _spans and _items."""
     names = [f"_keep{i}" for i in range(len(keep))]
@@ -191,18 +339,11 @@ def _marked(documents: DataFrame, benchmark: DataFrame, window: int, keep: tuple
         F.array().cast("array<string>").alias("_items"),
     )
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter("text is not null")
-    items = stored(items.distinct(), "benchmark-items")  # repeated rows would all fall into one block
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    for number in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).collect()  # near BLOCK_BYTES
-        windows = _windows(rows, window)
-        index = _indexed(documents, windows) if len(windows.starts) else None
-        last = number + 1 == blocks
-        if index or last:
-            table = _search(table, index, names if last else sent)
-        table = table if last else stored(table, "benchmark-overlap")
-    return table, names
+    items = stored(items.distinct(), "benchmark-items")
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > BROADCAST_BYTES:
+        return _search_by_shuffle(table, items, window, names), names
+    windows = _windows(items.collect(), window)
+    return _search(table, _indexed(documents, windows) if len(windows.starts) else None, names), names
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 10, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -123,8 +123,9 @@ def test_words_that_give_personal_data_away(spark, max_bits, min_texts):
     assert sorted((str(r.doc_id), [tuple(s) for s in r.spans]) for r in got) == sorted(want)
 
 
-def test_benchmark_items_in_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 400])
+def test_benchmark_items_sent_to_tasks_or_joined(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(5)
     items = [(f"i{i}", " ".join(rng.choice("abcd") for _ in range(rng.choice([3, 8, 10, 14])))) for i in range(40)]
     items += [items[0]] * 30 + [("i1", "x y z"), (None, "only here"), ("i2", None), ("i3", "")]
