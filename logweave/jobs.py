@@ -405,6 +405,6 @@ def lost_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merged_log_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log files of all hosts merged into one log in order of time, also written as text files."""
-    merged = stored(timeline.merged_log(lines_of(spark, tables_dir)), "merged-lines")
+    merged = timeline.merged_log(lines_of(spark, tables_dir))
     timeline.write_merged_log(merged, f"{fresh_folder(spark, 'merged-log')}/text")
     return merged

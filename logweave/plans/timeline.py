@@ -61,11 +61,13 @@ def merged_log(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
         F.when(time_ms < DAY_MS, day_ms + time_ms).alias("own"),
         F.floor(F.col("byte_offset") / CELL_BYTES).alias("cell"),
     )
-    rows = one_row_per_line(rows)
     place = F.struct("byte_offset", "line_id")
+    # copies do not change a maximum, so this part needs no texts and no shuffle of every line
     last = rows.groupBy("file_path", "cell").agg(F.max_by("own", F.when(F.col("own").isNotNull(), place)).alias("last"))
     earlier = Window.partitionBy("file_path").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     carried = last.select("file_path", "cell", F.last("last", ignorenulls=True).over(earlier).alias("carried"))  # a row per cell
+    # copies share their cell, so one shuffle of the texts serves both to drop them and to put the cell in order
+    rows = one_row_per_line(rows.repartition("file_path", "cell"))
     so_far = F.last("own", ignorenulls=True).over(Window.partitionBy("file_path", "cell").orderBy("byte_offset", "line_id"))
     timed = rows.join(carried, ["file_path", "cell"]).withColumn("at", F.coalesce(so_far, "carried"))
 
@@ -77,7 +79,7 @@ def merged_log(lines: DataFrame, log_pattern: str = LOG_PATTERN) -> DataFrame:
     sizes = numbered.groupBy(task.alias("task")).count()
     begins = sizes.select("task", F.coalesce(F.sum("count").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("begin"))  # a row per task
     inside = F.col("number").bitwiseAND(F.lit((1 << 33) - 1))
-    placed = numbered.withColumn("task", task).join(begins, "task")
+    placed = numbered.withColumn("task", task).join(F.broadcast(begins), "task")
     return placed.select((F.col("begin") + inside + 1).alias("position"), "line_id", "folder", moment(F.col("at")).alias("log_time"), "line")
 
 

@@ -44,6 +44,17 @@ def test_traces_stay_below_their_record_across_cells(spark, scratch):
     assert "".join(open(os.path.join(scratch, "merged", name), encoding="utf-8").read() for name in names) == "\n".join(want) + "\n"
 
 
+def test_numbering_does_not_shuffle_the_lines_again(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a log of many files
+    try:
+        merged = timeline.merged_log(input_lines(_shipped(spark, {"a/x.log": ["10:00:01.000 [t] INFO a.B - one", "two"]})))
+        merged.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert [r.line for r in sorted(merged.collect())] == ["10:00:01.000 [t] INFO a.B - one", "two"]
+
+
 def test_lost_lines_leave_gaps(spark):
     files = {"a/x.log": ["y" * 99, "ü" * 10, "z" * 9, "w" * 9, "", "v" * 200, "u"], "a/whole.log": ["1", "2"], "a/_hidden": ["1"]}
     rows = {r.file_path: tuple(r)[1:] for r in timeline.lost_line_audit(_shipped(spark, files, lost=(2, 4, 5))).collect()}
